@@ -194,3 +194,55 @@ def segment_hierarchy_unordered(segments: DataFrame, subsegments: DataFrame, seg
     """The flattened hierarchy without the global position, for the vector job."""
     crit = segment_criteria.where(F.col("subsegment_id").isNotNull())
     return segments.join(subsegments, "segment_id", "left").join(crit, "subsegment_id", "left")
+
+
+def join_drop_report(
+    transactions: DataFrame,
+    stores: DataFrame,
+    region_density: DataFrame,
+    sales_regions: DataFrame,
+    sales_personnel: DataFrame,
+) -> DataFrame:
+    """Entities each vector job loses to an inner join, with the first reason.
+
+    Presence flags come from distinct key sets joined back to the entity
+    tables, so no transaction row is carried past its key.
+    """
+    store_keys = transactions.where(F.col("store_id").isNotNull()).select("store_id").distinct()
+    rep_keys = transactions.where(F.col("salesrep_id").isNotNull()).select("salesrep_id").distinct()
+    density_keys = region_density.select(F.col("density_id").alias("region_id")).distinct()
+    region_keys = sales_regions.select("region_id").distinct()
+    store_regions = stores.where(F.col("region_id").isNotNull()).select("region_id").distinct()
+
+    flagged = (
+        stores.select("store_id", "region_id")
+        .join(store_keys.withColumn("_tx", F.lit(True)), "store_id", "left")
+        .join(density_keys.withColumn("_density", F.lit(True)), "region_id", "left")
+        .join(region_keys.withColumn("_region", F.lit(True)), "region_id", "left")
+    )
+    seg_reason = (
+        F.when(F.col("_tx").isNull(), F.lit("no_transactions"))
+        .when(F.col("_density").isNull(), F.lit("no_density"))
+        .when(F.col("_region").isNull(), F.lit("no_region"))
+    )
+    segmentation = flagged.select(
+        F.lit("store-segmentation").alias("job"), F.col("store_id").alias("entity_id"), seg_reason.alias("reason")
+    )
+    logistics = flagged.select(
+        F.lit("logistics").alias("job"),
+        F.col("store_id").alias("entity_id"),
+        F.when(F.col("_tx").isNull(), F.lit("no_transactions")).alias("reason"),
+    )
+    reps = (
+        sales_personnel.select("salesrep_id", "region_id")
+        .join(rep_keys.withColumn("_tx", F.lit(True)), "salesrep_id", "left")
+        .join(store_regions.withColumn("_stores", F.lit(True)), "region_id", "left")
+        .select(
+            F.lit("salespersonnel-data").alias("job"),
+            F.col("salesrep_id").alias("entity_id"),
+            F.when(F.col("_tx").isNull(), F.lit("no_transactions"))
+            .when(F.col("_stores").isNull(), F.lit("no_store_in_region"))
+            .alias("reason"),
+        )
+    )
+    return segmentation.unionByName(logistics).unionByName(reps).where(F.col("reason").isNotNull())

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from salesvec.functions import vectors as V
 from salesvec.functions.embedding import embed_text
-from salesvec.operators import profiles
+from salesvec.operators import profiles, vector_health
 from salesvec.operators.records import records_of
-from salesvec.plans import jobs
+from salesvec.plans import jobs, refresh
 from salesvec.plans.runner import run_job
 from salesvec.session import run_dir
 from salesvec.sources import schemas
@@ -119,3 +119,100 @@ def product_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def segment_criteria_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _run_vector_job(spark, sf_dir, jobs.SEGMENT_CRITERIA, "segment_criteria_vectors")
+
+
+# -- the shared vector table ------------------------------------------------------
+def _seeded_table(spark: SparkSession, t: SalesTables, work: str) -> VectorTable:
+    """A vector table whose content is the given stored rows."""
+    table = VectorTable(spark, f"{work}/vector_table")
+    table.ensure()
+    table.import_records(t.vector_records)
+    return table
+
+
+def refresh_all_namespaces(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Run the five jobs into a table that starts as the stored vector rows; return the table."""
+    t = _tables(spark, sf_dir)
+    work = run_dir(spark, "refresh_all_namespaces")
+    table = _seeded_table(spark, t, work)
+    refresh.refresh_all(spark, t, table, work)
+    return table.read()
+
+
+def refresh_resume_after_stop(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A refresh stopped after its second namespace, then restarted with the same run id."""
+    t = _tables(spark, sf_dir)
+    work = run_dir(spark, "refresh_resume_after_stop")
+    table = _seeded_table(spark, t, work)
+    run_id = "refresh-1"
+    seen: list[str] = []
+
+    def stop_after_two(namespace: str, phase: str) -> None:
+        if phase == "after":
+            seen.append(namespace)
+            if len(seen) == 2:
+                raise refresh.StopRequested(namespace)
+
+    try:
+        refresh.refresh_all(spark, t, table, f"{work}/attempt-1", run_id=run_id, stop_hook=stop_after_two)
+    except refresh.StopRequested:
+        pass
+    refresh.refresh_all(spark, t, table, f"{work}/attempt-2", run_id=run_id)
+    return table.read()
+
+
+def vector_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The stored rows after an upsert of the logistics records into namespace logistics."""
+    t = _tables(spark, sf_dir)
+    work = run_dir(spark, "vector_upsert")
+    table = _seeded_table(spark, t, work)
+    table.upsert(jobs.LOGISTICS, records_of(jobs.store_logistics(t)))
+    return table.read()
+
+
+def upsert_change_log(spark: SparkSession, sf_dir: str) -> DataFrame:
+    t = _tables(spark, sf_dir)
+    return refresh.change_log(t.vector_records, refresh.produced_records(refresh.all_candidates(t)))
+
+
+def run_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return refresh.run_summary(refresh.all_candidates(_tables(spark, sf_dir)))
+
+
+def rejected_records(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return refresh.rejected_records(refresh.all_candidates(_tables(spark, sf_dir)))
+
+
+def join_drop_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    t = _tables(spark, sf_dir)
+    return profiles.join_drop_report(t.transactions, t.stores, t.region_density, t.sales_regions, t.sales_personnel)
+
+
+def vector_table_validation(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return vector_health.vector_table_validation(_tables(spark, sf_dir).vector_records)
+
+
+def vector_table_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return vector_health.vector_table_stats(_tables(spark, sf_dir).vector_records)
+
+
+def stale_vector_records(spark: SparkSession, sf_dir: str) -> DataFrame:
+    t = _tables(spark, sf_dir)
+    stores = t.stores.select(V.record_id("store_id").alias("id"))
+    products_ = t.products.select(V.record_id("product_id").alias("id"))
+    keys = (
+        stores.select(F.lit(jobs.STORE_SEGMENTATION).alias("namespace"), "id")
+        .unionByName(stores.select(F.lit(jobs.LOGISTICS).alias("namespace"), "id"))
+        .unionByName(t.segment_criteria.select(F.lit(jobs.SEGMENT_CRITERIA).alias("namespace"), V.record_id("criteria_id").alias("id")))
+        .unionByName(products_.select(F.lit(jobs.PRODUCTS).alias("namespace"), "id"))
+        .unionByName(products_.select(F.lit("default_namespace").alias("namespace"), "id"))
+        .unionByName(t.sales_personnel.select(F.lit(jobs.SALES_REPS).alias("namespace"), V.record_id("salesrep_id").alias("id")))
+    )
+    namespaces = [jobs.STORE_SEGMENTATION, jobs.LOGISTICS, jobs.SEGMENT_CRITERIA, jobs.PRODUCTS, "default_namespace", jobs.SALES_REPS]
+    stored = t.vector_records.where(F.col("namespace").isin(namespaces))
+    return stored.join(keys, ["namespace", "id"], "left_anti").select("namespace", "id", "written_at")
+
+
+def product_vector_metadata(spark: SparkSession, sf_dir: str) -> DataFrame:
+    stored = _tables(spark, sf_dir).vector_records.where(F.col("namespace") == F.lit(jobs.PRODUCTS))
+    return vector_health.product_metadata(stored)
