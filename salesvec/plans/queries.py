@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from salesvec.functions import vectors as V
 from salesvec.functions.embedding import embed_text
-from salesvec.operators import profiles, vector_health
+from salesvec.operators import profiles, search, vector_health
 from salesvec.operators.records import records_of
 from salesvec.plans import jobs, refresh
 from salesvec.plans.runner import run_job
@@ -216,3 +216,57 @@ def stale_vector_records(spark: SparkSession, sf_dir: str) -> DataFrame:
 def product_vector_metadata(spark: SparkSession, sf_dir: str) -> DataFrame:
     stored = _tables(spark, sf_dir).vector_records.where(F.col("namespace") == F.lit(jobs.PRODUCTS))
     return vector_health.product_metadata(stored)
+
+
+# -- similarity search --------------------------------------------------------------
+def _staged_records(spark: SparkSession, sf_dir: str, namespace: str, name: str) -> DataFrame:
+    """A job's records, computed once and written to the run folder (no vector table writes)."""
+    work = run_dir(spark, name)
+    return run_job(spark, namespace, _tables(spark, sf_dir), None, work, upsert=False).records
+
+
+def _neighbours(spark: SparkSession, sf_dir: str, namespace: str, name: str, key: str, k: int) -> DataFrame:
+    records = _staged_records(spark, sf_dir, namespace, name)
+    found = search.neighbours(records, k)
+    return found.select(
+        F.col("qid").alias(key), F.col("cid").alias("neighbor_id"), "score", "rank"
+    )
+
+
+def similar_products(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return _neighbours(spark, sf_dir, jobs.PRODUCTS, "similar_products", "product_id", 10)
+
+
+def similar_stores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return _neighbours(spark, sf_dir, jobs.LOGISTICS, "similar_stores", "store_id", 5)
+
+
+def similar_store_segments(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return _neighbours(spark, sf_dir, jobs.STORE_SEGMENTATION, "similar_store_segments", "store_id", 5)
+
+
+def similar_salesreps(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return _neighbours(spark, sf_dir, jobs.SALES_REPS, "similar_salesreps", "salesrep_id", 5)
+
+
+def similar_segment_criteria(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return _neighbours(spark, sf_dir, jobs.SEGMENT_CRITERIA, "similar_segment_criteria", "criteria_id", 5)
+
+
+def cosine_top_k(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Stored search requests answered over the stored vectors of their namespace."""
+    t = _tables(spark, sf_dir)
+    requests = t.vector_queries.where(F.col("query_values").isNotNull())
+    found = search.filtered_top_k(requests, t.vector_records)
+    return found.select(F.col("qid").cast("long").alias("query_id"), F.col("cid").alias("id"), "score", "rank")
+
+
+def text_search_products(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Free-text requests embedded and answered over the product vectors."""
+    t = _tables(spark, sf_dir)
+    records = _staged_records(spark, sf_dir, jobs.PRODUCTS, "text_search_products")
+    requests = t.vector_queries.where(F.col("query_values").isNull() & F.col("query_text").isNotNull())
+    found = search.text_top_k(requests, records, t.products)
+    return found.select(
+        F.col("qid").cast("long").alias("query_id"), F.col("cid").cast("long").alias("product_id"), "score", "rank"
+    )

@@ -6,8 +6,13 @@ from importlib import resources
 
 
 def load(name: str) -> str:
-    """The reference SQL of query ``name``."""
-    return resources.files(__package__).joinpath(f"{name}.sql").read_text()
+    """The reference SQL of query ``name``; ``{{other}}`` inlines the SQL of query ``other``."""
+    text = resources.files(__package__).joinpath(f"{name}.sql").read_text()
+    while "{{" in text:
+        start = text.index("{{")
+        end = text.index("}}", start)
+        text = text[:start] + load(text[start + 2 : end].strip()) + text[end + 2 :]
+    return text
 
 
 def available() -> list[str]:
