@@ -82,15 +82,14 @@ def store_sales_profile(
     """Per store left after the geography joins: sales totals, activity and geography.
 
     ``approximate_days`` estimates the distinct purchase-day count with
-    HyperLogLog++ (``relative_sd``) instead of an exact distinct count.
+    HyperLogLog++ (``relative_sd``), exact for small counts, instead of an
+    exact distinct count.
     """
     totals = store_transaction_totals(transactions, distinct_days=not approximate_days)
     if approximate_days:
-        days = (
-            transactions.where(F.col("store_id").isNotNull())
-            .groupBy("store_id")
-            .agg(F.approx_count_distinct("purchase_date", relative_sd).alias("purchase_frequency"))
-        )
+        from salesvec.operators.reports import approx_distinct
+
+        days = approx_distinct(transactions, "store_id", "purchase_date", relative_sd, name="purchase_frequency")
         totals = totals.join(days, "store_id", "inner")
     geo = store_geography(stores, region_density, sales_regions)
     return totals.join(geo, "store_id", "inner").select(

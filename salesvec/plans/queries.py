@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from salesvec.functions import vectors as V
 from salesvec.functions.embedding import embed_text
-from salesvec.operators import profiles, search, vector_health
+from salesvec.operators import profiles, reports, search, vector_health
 from salesvec.operators.records import records_of
-from salesvec.plans import jobs, refresh
+from salesvec.plans import incremental, jobs, refresh
 from salesvec.plans.runner import run_job
 from salesvec.session import run_dir
 from salesvec.sources import schemas
@@ -270,3 +270,76 @@ def text_search_products(spark: SparkSession, sf_dir: str) -> DataFrame:
     return found.select(
         F.col("qid").cast("long").alias("query_id"), F.col("cid").cast("long").alias("product_id"), "score", "rank"
     )
+
+
+# -- reports and cleaning -----------------------------------------------------------
+def transactions_latest_version(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return reports.transactions_latest_version(_tables(spark, sf_dir).transactions)
+
+
+def transaction_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write failing rows to a quarantine table and passing rows as the clean table; return the quarantine."""
+    t = _tables(spark, sf_dir)
+    work = run_dir(spark, "transaction_quarantine")
+    checked = reports.transaction_checks(t.transactions, t.stores, t.sales_personnel)
+    checked.write.partitionBy("reason").parquet(f"{work}/checked")
+    staged = spark.read.parquet(f"{work}/checked")
+    staged.where(F.col("reason").isNull()).drop("reason").write.parquet(f"{work}/clean_transactions")
+    staged.where(F.col("reason").isNotNull()).write.parquet(f"{work}/quarantine")
+    quarantine = spark.read.parquet(f"{work}/quarantine")
+    return quarantine.select("transaction_id", "store_id", "salesrep_id", "recorded_at", "reason")
+
+
+def store_logistics_vectors_clean(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Logistics vectors over the latest version of each transaction, upserted into logistics."""
+    t = _tables(spark, sf_dir)
+    latest = reports.transactions_latest_version(t.transactions)
+    work = run_dir(spark, "store_logistics_vectors_clean")
+    table = VectorTable(spark, f"{work}/vector_table")
+    result = run_job(spark, jobs.LOGISTICS, t, table, work, transactions=latest)
+    return result.records
+
+
+def incremental_logistics_refresh(spark: SparkSession, sf_dir: str, since: str = "2024-12-01 00:00:00") -> DataFrame:
+    """Logistics vectors of stores with transactions recorded at or after ``since`` (UTC)."""
+    t = _tables(spark, sf_dir)
+    work = run_dir(spark, "incremental_logistics_refresh")
+    table = _seeded_table(spark, t, work)
+    return incremental.refresh_logistics(spark, t, table, work, since)
+
+
+def late_transaction_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return reports.late_transaction_report(_tables(spark, sf_dir).transactions)
+
+
+def daily_store_sales_with_lateness(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return reports.daily_store_sales(_tables(spark, sf_dir).transactions, lateness_days=3)
+
+
+def monthly_store_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
+    t = _tables(spark, sf_dir)
+    return reports.monthly_store_sales(t.transactions, t.stores)
+
+
+def regional_sales_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    t = _tables(spark, sf_dir)
+    return reports.regional_sales_rollup(t.transactions, t.stores, t.sales_regions)
+
+
+def salesrep_region_ranking(spark: SparkSession, sf_dir: str) -> DataFrame:
+    t = _tables(spark, sf_dir)
+    return reports.salesrep_region_ranking(t.sales_personnel, t.transactions)
+
+
+def product_category_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return reports.product_category_profile(_tables(spark, sf_dir).products)
+
+
+def segment_criteria_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
+    t = _tables(spark, sf_dir)
+    return reports.segment_criteria_coverage(t.segments, t.subsegments, t.segment_criteria)
+
+
+def approx_salesrep_unique_stores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    t = _tables(spark, sf_dir)
+    return reports.approx_salesrep_unique_stores(t.sales_personnel, t.transactions)
