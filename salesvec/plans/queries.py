@@ -18,7 +18,7 @@ from salesvec.operators.records import records_of
 from salesvec.plans import incremental, jobs, refresh
 from salesvec.plans.runner import run_job
 from salesvec.session import run_dir
-from salesvec.sources import schemas
+from salesvec.sources import export, schemas
 from salesvec.sources.tables import SalesTables
 from salesvec.sources.vector_table import VectorTable
 
@@ -343,3 +343,33 @@ def segment_criteria_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
 def approx_salesrep_unique_stores(spark: SparkSession, sf_dir: str) -> DataFrame:
     t = _tables(spark, sf_dir)
     return reports.approx_salesrep_unique_stores(t.sales_personnel, t.transactions)
+
+
+# -- exports ------------------------------------------------------------------------
+def vector_folder_export(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The stored vector rows exported as JSON lines, at most 100 per file; one row per file."""
+    work = run_dir(spark, "vector_folder_export")
+    _, files = export.export_folder(_tables(spark, sf_dir).vector_records, f"{work}/export", max_lines=100)
+    return files
+
+
+def batched_export(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The logistics records sent to a JSON-lines sink in batches of at most 100; one receipt per batch."""
+    work = run_dir(spark, "batched_export")
+    records = _staged_records(spark, sf_dir, jobs.LOGISTICS, "batched_export")
+    sink = export.JsonLinesSink(f"{work}/sink")
+    receipts = export.export_batches(records, sink, f"{work}/receipts", namespace=jobs.LOGISTICS)
+    return receipts.select("namespace", "batch_id", "records", "status")
+
+
+def export_failure_policy(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The stored vector rows sent to a sink that refuses malformed vectors, skipping failed batches.
+
+    A batch holding a vector of the wrong length or with a NaN fails as a
+    whole, as an index would refuse it; with the skip policy its receipt
+    says ``failed`` and the export goes on.
+    """
+    work = run_dir(spark, "export_failure_policy")
+    sink = export.JsonLinesSink(f"{work}/sink")
+    stored = _tables(spark, sf_dir).vector_records
+    return export.export_batches(stored, sink, f"{work}/receipts", on_error="skip")
