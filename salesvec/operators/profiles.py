@@ -39,7 +39,11 @@ def store_transaction_totals(transactions: DataFrame, distinct_days: bool = Fals
 
 def store_logistics_profile(transactions: DataFrame, stores: DataFrame) -> DataFrame:
     """Per store with sales: transaction count, mean value and quantity, with address and region."""
-    totals = store_transaction_totals(transactions)
+    return logistics_profile_from_totals(store_transaction_totals(transactions), stores)
+
+
+def logistics_profile_from_totals(totals: DataFrame, stores: DataFrame) -> DataFrame:
+    """The logistics profile from per-store totals (``store_transaction_totals`` shape)."""
     return totals.join(stores, "store_id", "inner").select(
         "store_id",
         "store_name",
@@ -139,7 +143,13 @@ def salesrep_performance(
     transactions-times-stores join.  ``fan_out=False`` keeps the same reps
     but reports the true, unscaled sums and counts.
     """
-    totals = rep_transaction_totals(transactions)
+    return salesrep_performance_from_totals(sales_personnel, rep_transaction_totals(transactions), stores, fan_out)
+
+
+def salesrep_performance_from_totals(
+    sales_personnel: DataFrame, totals: DataFrame, stores: DataFrame, fan_out: bool = True
+) -> DataFrame:
+    """Rep performance from per-rep totals (``rep_transaction_totals`` shape)."""
     k = stores_per_region(stores)
     joined = sales_personnel.join(totals, "salesrep_id", "inner").join(k, "region_id", "inner")
     factor = F.col("stores_in_region") if fan_out else F.lit(1)

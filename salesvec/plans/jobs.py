@@ -58,7 +58,11 @@ def store_logistics(
 ) -> DataFrame:
     """Store throughput: transaction count, mean value, quantity and region per store with sales."""
     tx = t.transactions if transactions is None else transactions
-    p = profiles.store_logistics_profile(tx, t.stores)
+    return logistics_candidates(profiles.store_logistics_profile(tx, t.stores), dimension, namespace)
+
+
+def logistics_candidates(p: DataFrame, dimension: int = DIMENSION, namespace: str = LOGISTICS) -> DataFrame:
+    """Logistics candidates from a logistics profile."""
     features = [
         F.col("total_transactions"),
         F.col("avg_transaction_value"),
