@@ -373,3 +373,10 @@ def export_failure_policy(spark: SparkSession, sf_dir: str) -> DataFrame:
     sink = export.JsonLinesSink(f"{work}/sink")
     stored = _tables(spark, sf_dir).vector_records
     return export.export_batches(stored, sink, f"{work}/receipts", on_error="skip")
+
+
+def approx_similar_products(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Ten near neighbours per product from a projected shortlist, with exact scores."""
+    records = _staged_records(spark, sf_dir, jobs.PRODUCTS, "approx_similar_products")
+    found = search.neighbours(records, 10, approx_dims=256, shortlist=64)
+    return found.select(F.col("qid").alias("product_id"), F.col("cid").alias("neighbor_id"), "score", "rank")
