@@ -131,7 +131,7 @@ class VectorTable:
         One write, partitioned by namespace; rows that share (namespace, id)
         are copies, so one of each is kept.
         """
-        manifest = self.ensure()
+        manifest = self.manifest() or self.ensure()
         version = manifest["version"]
         snap = f"snapshots/{uuid.uuid4().hex}"
         rows = stored.select(*[F.col(f.name).cast(f.dataType) for f in schemas.VECTOR_RECORDS.fields])

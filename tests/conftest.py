@@ -8,6 +8,13 @@ from salesvec.sources import schemas
 
 DATA_DIR = os.environ["TEST_DATA_DIR"]
 
+# Python workers import test helpers (sinks, embedders) by module name.
+_HERE = os.path.dirname(os.path.abspath(__file__))
+_ROOT = os.path.dirname(_HERE)
+os.environ["PYTHONPATH"] = os.pathsep.join(
+    [_HERE, _ROOT] + [p for p in os.environ.get("PYTHONPATH", "").split(os.pathsep) if p]
+)
+
 
 def data_dir(name: str) -> str:
     return os.path.join(DATA_DIR, name)
