@@ -216,8 +216,8 @@ def approx_distinct(
     exact = (
         df.where(F.col(col).isNotNull())
         .join(small, key, "left_semi")
-        .groupBy(key, col)
-        .agg()
+        .select(key, col)
+        .distinct()
         .groupBy(key)
         .agg(F.count(F.lit(1)).alias("_exact"))
     )
