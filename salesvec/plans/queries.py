@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from salesvec.functions import vectors as V
 from salesvec.functions.embedding import embed_text
-from salesvec.operators import profiles, reports, search, vector_health
+from salesvec.operators import clusters, profiles, reports, search, vector_health
 from salesvec.operators.records import records_of
 from salesvec.plans import incremental, jobs, refresh
 from salesvec.plans.runner import run_job
@@ -380,3 +380,10 @@ def approx_similar_products(spark: SparkSession, sf_dir: str) -> DataFrame:
     records = _staged_records(spark, sf_dir, jobs.PRODUCTS, "approx_similar_products")
     found = search.neighbours(records, 10, approx_dims=256, shortlist=64)
     return found.select(F.col("qid").alias("product_id"), F.col("cid").alias("neighbor_id"), "score", "rank")
+
+
+def store_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Stores grouped by k-means over their log-scaled, standardised segmentation features."""
+    t = _tables(spark, sf_dir)
+    profile = profiles.store_sales_profile(t.transactions, t.stores, t.region_density, t.sales_regions)
+    return clusters.store_clusters(profile)

@@ -45,3 +45,15 @@ def test_change_log_counts_match_refresh(spark):
     log = {(r["change"]): r["count"] for r in queries.upsert_change_log(spark, root).groupBy("change").count().collect()}
     summary = queries.run_summary(spark, root).where("reason = 'record'").groupBy().sum("rows").collect()[0][0]
     assert log.get("added", 0) + log.get("replaced", 0) + log.get("refreshed", 0) == summary
+
+
+def test_store_clusters_assign_every_store_with_features(spark):
+    root = data_dir("sf0.01")
+    out = queries.store_clusters(spark, root)
+    rows = out.collect()
+    assert len({r["store_id"] for r in rows}) == len(rows)
+    features = ["total_sales", "total_transactions", "avg_transaction_value", "purchase_frequency",
+                "population_density", "total_population"]
+    profile = queries.store_sales_profile(spark, root).dropna(subset=features)
+    assert len(rows) == profile.count()
+    assert all(r["distance"] >= 0 for r in rows)
