@@ -9,11 +9,11 @@ staging write and on the input scans, so no extra pass is needed for them.
 from __future__ import annotations
 
 import logging
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from salesvec import DIMENSION, METRIC
 from salesvec.operators.records import REASONS, RECORD, rejects_of, records_of
@@ -35,7 +35,7 @@ class ObservedTables(SalesTables):
         self.observations: dict[str, Observation] = {}
 
     def table(self, name: str) -> DataFrame:
-        obs = Observation(f"read_{name}")
+        obs = Observation(f"read_{name}_{uuid.uuid4().hex[:8]}")
         self.observations[name] = obs
         return self._base.table(name).observe(obs, F.count(F.lit(1)).alias("rows"))
 
@@ -69,15 +69,20 @@ class JobResult:
 
 
 def stage_candidates(spark: SparkSession, cands: DataFrame, path: str) -> tuple[DataFrame, dict[str, int]]:
-    """Write candidates once and read them back; returns the staged frame and counts by reason."""
-    obs = Observation("candidates")
+    """Write candidates once, partitioned by reason, and read them back.
+
+    Returns the staged frame and the counts by reason.  The folders other
+    than ``reason=record`` are the rejects with their reasons; reading
+    records or rejects prunes to the right folders.
+    """
+    obs = Observation(f"candidates_{uuid.uuid4().hex[:8]}")
     aggs = [F.count(F.lit(1)).alias("candidates")]
     aggs += [F.count_if(F.col("reason") == F.lit(r)).alias(r) for r in [RECORD, *REASONS]]
-    cands.select(*CANDIDATE_COLUMNS).observe(obs, *aggs).write.mode("error").parquet(path)
+    cands.select(*CANDIDATE_COLUMNS).observe(obs, *aggs).write.mode("error").partitionBy("reason").parquet(path)
     schema = cands.select(*CANDIDATE_COLUMNS).schema
     staged = spark.read.schema(schema).parquet(path)
     counts = {k: int(v) for k, v in obs.get.items()}
-    return staged, counts
+    return staged.select(*CANDIDATE_COLUMNS), counts
 
 
 def run_job(
@@ -95,8 +100,10 @@ def run_job(
     """Run one vector job end to end.
 
     ``table`` is ensured (created, or checked for ``dimension`` and
-    ``metric``) before anything runs.  Rejects go to ``<work>/rejects``.  A
-    job with no records writes nothing to the vector table.
+    ``metric``) before anything runs.  Candidates are written under
+    ``<work>/candidates`` with one folder per reason: ``reason=record`` holds
+    the records and every other folder the rejects of that reason.  A job
+    with no records writes nothing to the vector table.
     """
     job = JOBS[job] if isinstance(job, str) else job
     if table is not None:
@@ -104,8 +111,7 @@ def run_job(
     observed = ObservedTables(tables)
     cands = job.build(observed, dimension=dimension, **job_args)
     staged, counts = stage_candidates(spark, cands, f"{work}/candidates")
-    rejects_path = f"{work}/rejects"
-    rejects_of(staged).write.mode("error").parquet(rejects_path)
+    rejects_path = f"{work}/candidates"
     commit = None
     if upsert and table is not None and counts.get(RECORD, 0) > 0:
         commit = table.upsert(job.namespace, records_of(staged), run_id=run_id)
@@ -119,12 +125,3 @@ def run_job(
         {r: counts.get(r, 0) for r in REASONS if counts.get(r, 0)},
     )
     return result
-
-
-EMPTY_REJECTS = T.StructType(
-    [
-        T.StructField("namespace", T.StringType()),
-        T.StructField("source_id", T.StringType()),
-        T.StructField("reason", T.StringType()),
-    ]
-)

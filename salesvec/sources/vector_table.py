@@ -25,7 +25,7 @@ import uuid
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -169,13 +169,16 @@ class VectorTable:
             & F.coalesce(V.vector_is_finite(F.col("values")), F.lit(False))
         )
         pick = F.xxhash64("values", "metadata")
-        one = shaped.groupBy("namespace", "id").agg(
-            F.max_by(F.struct("values", "metadata"), pick).alias("_row")
-        )
-        return one.select("namespace", "id", "_row.values", "_row.metadata", ts.alias("written_at"))
+        one = shaped.groupBy("id").agg(F.max_by(F.struct("values", "metadata"), pick).alias("_row"))
+        return one.select(F.lit(namespace).alias("namespace"), "id", "_row.values", "_row.metadata", ts.alias("written_at"))
 
     def merged(self, namespace: str, incoming: DataFrame) -> DataFrame:
-        """The namespace after the upsert: stored rows outside the incoming ids, plus incoming."""
+        """The namespace after the upsert: stored rows outside the incoming ids, plus incoming.
+
+        ``incoming`` is hash-partitioned by ``id`` after its de-duplication, so
+        the anti-join shuffles only the stored side (or broadcasts the ids
+        when the planner finds them small).
+        """
         stored = self.read([namespace])
         kept = stored.join(incoming.select("id"), "id", "left_anti")
         return kept.unionByName(incoming)
@@ -189,25 +192,27 @@ class VectorTable:
     ) -> Commit:
         """Insert new ids and replace existing ones in ``namespace``; delete nothing.
 
-        The merged namespace goes to a new snapshot that one manifest commit
-        switches to.  No incoming rows leaves the table unchanged.
+        One Spark job writes the merged namespace to a new snapshot while
+        counting the incoming rows; one manifest commit then switches to it.
+        No incoming rows leaves the table unchanged (the unused snapshot is
+        removed).
         """
         manifest = self.ensure(self.dimension, self._require()["metric"])
         version = manifest["version"]
         incoming = self.prepare_incoming(namespace, records, written_at)
-        incoming_path = f"{self.root}/snapshots/incoming-{uuid.uuid4().hex}"
-        incoming.write.parquet(incoming_path)
-        staged = self.spark.read.schema(schemas.VECTOR_RECORDS).parquet(incoming_path)
-        rows_in = staged.count()
+        counted = Observation(f"incoming_{uuid.uuid4().hex[:8]}")
+        observed = incoming.observe(counted, F.count(F.lit(1)).alias("rows"))
+        stored = self.read([namespace])
+        kept = stored.join(incoming.select("id"), "id", "left_anti")
+        snap = f"snapshots/{uuid.uuid4().hex}"
+        kept.unionByName(observed).write.parquet(f"{self.root}/{snap}")
+        rows_in = int(counted.get.get("rows", 0))
         if rows_in == 0:
-            self.fs.delete_own(incoming_path)
+            self.fs.delete_own(f"{self.root}/{snap}")
             return Commit(namespace, version, None, 0)
-        snap = f"snapshots/{uuid.uuid4().hex}"
-        self.merged(namespace, staged).write.parquet(f"{self.root}/{snap}")
         entries = dict(manifest["namespaces"])
         entries[namespace] = {"path": snap, "run_id": run_id}
         new_version = self._commit(dict(manifest, namespaces=entries), version)
-        self.fs.delete_own(incoming_path)
         return Commit(namespace, new_version, snap, rows_in)
 
 
