@@ -69,16 +69,11 @@ class JobResult:
 
 
 def stage_candidates(spark: SparkSession, cands: DataFrame, path: str) -> tuple[DataFrame, dict[str, int]]:
-    """Write candidates once, partitioned by reason, and read them back.
-
-    Returns the staged frame and the counts by reason.  The folders other
-    than ``reason=record`` are the rejects with their reasons; reading
-    records or rejects prunes to the right folders.
-    """
+    """Write candidates once and read them back; returns the staged frame and counts by reason."""
     obs = Observation(f"candidates_{uuid.uuid4().hex[:8]}")
     aggs = [F.count(F.lit(1)).alias("candidates")]
     aggs += [F.count_if(F.col("reason") == F.lit(r)).alias(r) for r in [RECORD, *REASONS]]
-    cands.select(*CANDIDATE_COLUMNS).observe(obs, *aggs).write.mode("error").partitionBy("reason").parquet(path)
+    cands.select(*CANDIDATE_COLUMNS).observe(obs, *aggs).write.mode("error").parquet(path)
     schema = cands.select(*CANDIDATE_COLUMNS).schema
     staged = spark.read.schema(schema).parquet(path)
     counts = {k: int(v) for k, v in obs.get.items()}
@@ -100,10 +95,10 @@ def run_job(
     """Run one vector job end to end.
 
     ``table`` is ensured (created, or checked for ``dimension`` and
-    ``metric``) before anything runs.  Candidates are written under
-    ``<work>/candidates`` with one folder per reason: ``reason=record`` holds
-    the records and every other folder the rejects of that reason.  A job
-    with no records writes nothing to the vector table.
+    ``metric``) before anything runs.  Candidates are staged under
+    ``<work>/candidates`` and the rejects, with their reasons, written to
+    ``<work>/rejects``.  A job with no records writes nothing to the vector
+    table.
     """
     job = JOBS[job] if isinstance(job, str) else job
     if table is not None:
@@ -111,7 +106,8 @@ def run_job(
     observed = ObservedTables(tables)
     cands = job.build(observed, dimension=dimension, **job_args)
     staged, counts = stage_candidates(spark, cands, f"{work}/candidates")
-    rejects_path = f"{work}/candidates"
+    rejects_path = f"{work}/rejects"
+    rejects_of(staged).write.mode("error").parquet(rejects_path)
     commit = None
     if upsert and table is not None and counts.get(RECORD, 0) > 0:
         commit = table.upsert(job.namespace, records_of(staged), run_id=run_id)

@@ -168,16 +168,21 @@ class VectorTable:
             & (F.size("values") == F.lit(dimension))
             & F.coalesce(V.vector_is_finite(F.col("values")), F.lit(False))
         )
-        pick = F.xxhash64("values", "metadata")
-        one = shaped.groupBy("id").agg(F.max_by(F.struct("values", "metadata"), pick).alias("_row"))
-        return one.select(F.lit(namespace).alias("namespace"), "id", "_row.values", "_row.metadata", ts.alias("written_at"))
+        # Ids are almost always unique already; a narrow id-only check decides
+        # whether the wide rows need the (sort-based) de-duplication at all.
+        repeated = shaped.groupBy("id").count().where(F.col("count") > 1).limit(1).count() > 0
+        if repeated:
+            pick = F.xxhash64("values", "metadata")
+            one = shaped.groupBy("id").agg(F.max_by(F.struct("values", "metadata"), pick).alias("_row"))
+            shaped = one.select("id", "_row.values", "_row.metadata")
+        return shaped.select(F.lit(namespace).alias("namespace"), "id", "values", "metadata", ts.alias("written_at"))
 
     def merged(self, namespace: str, incoming: DataFrame) -> DataFrame:
         """The namespace after the upsert: stored rows outside the incoming ids, plus incoming.
 
-        ``incoming`` is hash-partitioned by ``id`` after its de-duplication, so
-        the anti-join shuffles only the stored side (or broadcasts the ids
-        when the planner finds them small).
+        Only the incoming ids take part in the anti-join; the planner
+        broadcasts them when they are small, so the stored rows are filtered
+        in place, and the wide incoming rows are only appended.
         """
         stored = self.read([namespace])
         kept = stored.join(incoming.select("id"), "id", "left_anti")
