@@ -25,7 +25,7 @@ import uuid
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -146,8 +146,10 @@ class VectorTable:
                 entries[ns] = {"path": f"{snap}/{name}", "run_id": run_id}
         return self._commit(dict(manifest, namespaces=entries), version)
 
-    def prepare_incoming(self, namespace: str, records: DataFrame, written_at: dt.datetime | None = None) -> DataFrame:
-        """Incoming records in the stored shape, one per id, only rows an index accepts.
+    def prepare_incoming(
+        self, namespace: str, records: DataFrame, written_at: dt.datetime | None = None
+    ) -> tuple[DataFrame, int]:
+        """Incoming records in the stored shape, one per id, only rows an index accepts, and their number.
 
         Rows with a vector of the wrong length or with non-finite elements are
         refused.  Should one id come twice, the row with the greater content
@@ -168,14 +170,18 @@ class VectorTable:
             & (F.size("values") == F.lit(dimension))
             & F.coalesce(V.vector_is_finite(F.col("values")), F.lit(False))
         )
-        # Ids are almost always unique already; a narrow id-only check decides
-        # whether the wide rows need the (sort-based) de-duplication at all.
-        repeated = shaped.groupBy("id").count().where(F.col("count") > 1).limit(1).count() > 0
-        if repeated:
+        # Ids are almost always unique already; a narrow id-only job counts the
+        # accepted ids and decides whether the wide rows need the (sort-based)
+        # de-duplication at all.
+        per_id = shaped.groupBy("id").agg(F.count(F.lit(1)).alias("n"))
+        summary = per_id.agg(F.count(F.lit(1)).alias("ids"), F.max("n").alias("most")).first()
+        ids, most = int(summary["ids"]), int(summary["most"] or 0)
+        if most > 1:
             pick = F.xxhash64("values", "metadata")
             one = shaped.groupBy("id").agg(F.max_by(F.struct("values", "metadata"), pick).alias("_row"))
             shaped = one.select("id", "_row.values", "_row.metadata")
-        return shaped.select(F.lit(namespace).alias("namespace"), "id", "values", "metadata", ts.alias("written_at"))
+        stored = shaped.select(F.lit(namespace).alias("namespace"), "id", "values", "metadata", ts.alias("written_at"))
+        return stored, ids
 
     def merged(self, namespace: str, incoming: DataFrame) -> DataFrame:
         """The namespace after the upsert: stored rows outside the incoming ids, plus incoming.
@@ -197,24 +203,21 @@ class VectorTable:
     ) -> Commit:
         """Insert new ids and replace existing ones in ``namespace``; delete nothing.
 
-        One Spark job writes the merged namespace to a new snapshot while
-        counting the incoming rows; one manifest commit then switches to it.
-        No incoming rows leaves the table unchanged (the unused snapshot is
-        removed).
+        A narrow id-only job counts the accepted incoming rows; when there
+        are none the table is left unchanged.  Otherwise one Spark job writes
+        the merged namespace to a new snapshot and one manifest commit
+        switches to it.  Callers should pass staged or persisted records, as
+        both jobs read them.
         """
         manifest = self.ensure(self.dimension, self._require()["metric"])
         version = manifest["version"]
-        incoming = self.prepare_incoming(namespace, records, written_at)
-        counted = Observation(f"incoming_{uuid.uuid4().hex[:8]}")
-        observed = incoming.observe(counted, F.count(F.lit(1)).alias("rows"))
+        incoming, rows_in = self.prepare_incoming(namespace, records, written_at)
+        if rows_in == 0:
+            return Commit(namespace, version, None, 0)
         stored = self.read([namespace])
         kept = stored.join(incoming.select("id"), "id", "left_anti")
         snap = f"snapshots/{uuid.uuid4().hex}"
-        kept.unionByName(observed).write.parquet(f"{self.root}/{snap}")
-        rows_in = int(counted.get.get("rows", 0))
-        if rows_in == 0:
-            self.fs.delete_own(f"{self.root}/{snap}")
-            return Commit(namespace, version, None, 0)
+        kept.unionByName(incoming).write.parquet(f"{self.root}/{snap}")
         entries = dict(manifest["namespaces"])
         entries[namespace] = {"path": snap, "run_id": run_id}
         new_version = self._commit(dict(manifest, namespaces=entries), version)
