@@ -1,6 +1,10 @@
 """The full refresh: all five vector jobs merged into the shared vector table.
 
-Each namespace's merge is one atomic manifest commit tagged with the run id.
+The jobs are independent, so they run as concurrent Spark jobs from driver
+threads: small stages of one job fill the cores another leaves idle, and the
+driver-side work of each overlaps the others.  Each namespace's merge is one
+atomic manifest commit tagged with the run id; commits of different
+namespaces retry on the newest manifest instead of overwriting each other.
 A refresh restarted with the same run id skips namespaces that run already
 committed and redoes the rest; since an upsert is idempotent apart from
 ``written_at``, a namespace redone after a stop between its write and its
@@ -10,7 +14,9 @@ written next to it.
 
 from __future__ import annotations
 
+import threading
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -55,28 +61,52 @@ def refresh_all(
     dimension: int = DIMENSION,
     metric: str = METRIC,
     stop_hook=None,
+    concurrency: int = len(JOBS),
 ) -> RefreshResult:
-    """Run the five jobs and upsert each into its namespace.
+    """Run the five jobs, up to ``concurrency`` at a time, and upsert each into its namespace.
 
     ``stop_hook(namespace, phase)`` is called before and after each
     namespace's job; raising ``StopRequested`` there interrupts the run like
-    a stop would.
+    a stop would: jobs already running finish and commit, no further job
+    starts, and the exception is raised once they are done.
     """
     run_id = run_id or uuid.uuid4().hex
     table.ensure(dimension, metric)
     out = RefreshResult(run_id)
     done = table.committed_by(run_id)
-    for ns, job in JOBS.items():
-        if ns in done:
-            out.skipped.append(ns)
-            continue
-        if stop_hook:
-            stop_hook(ns, "before")
-        out.results[ns] = run_job(
-            spark, job, tables, table, f"{work}/{ns}-{uuid.uuid4().hex[:8]}", run_id=run_id, dimension=dimension
-        )
-        if stop_hook:
-            stop_hook(ns, "after")
+    out.skipped = [ns for ns in JOBS if ns in done]
+    stopping = threading.Event()
+
+    def one(ns: str) -> JobResult | None:
+        if stopping.is_set():
+            return None
+        try:
+            if stop_hook:
+                stop_hook(ns, "before")
+            result = run_job(
+                spark, JOBS[ns], tables, table, f"{work}/{ns}-{uuid.uuid4().hex[:8]}", run_id=run_id, dimension=dimension
+            )
+            if stop_hook:
+                stop_hook(ns, "after")
+            return result
+        except BaseException:
+            stopping.set()
+            raise
+
+    pending = [ns for ns in JOBS if ns not in done]
+    error = None
+    with ThreadPoolExecutor(max_workers=max(1, min(concurrency, len(pending) or 1))) as pool:
+        futures = {ns: pool.submit(one, ns) for ns in pending}
+        for ns, future in futures.items():
+            try:
+                result = future.result()
+            except BaseException as exc:
+                error = error or exc
+                continue
+            if result is not None:
+                out.results[ns] = result
+    if error is not None:
+        raise error
     if out.results:
         rejects = reduce(DataFrame.unionByName, [r.rejects for r in out.results.values()])
         rejects.write.mode("overwrite").parquet(f"{work}/rejects")

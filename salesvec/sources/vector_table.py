@@ -114,9 +114,12 @@ class VectorTable:
         return {ns for ns, e in self._require()["namespaces"].items() if e.get("run_id") == run_id}
 
     # -- reading ----------------------------------------------------------------
-    def read(self, namespaces: list[str] | None = None) -> DataFrame:
-        """Current rows of the given namespaces (all by default), with the declared schema."""
-        entries = self._require()["namespaces"]
+    def read(self, namespaces: list[str] | None = None, manifest: dict | None = None) -> DataFrame:
+        """Rows of the given namespaces (all by default), with the declared schema.
+
+        ``manifest`` pins the version read; the current one by default.
+        """
+        entries = (manifest or self._require())["namespaces"]
         wanted = sorted(entries) if namespaces is None else [ns for ns in namespaces if ns in entries]
         paths = sorted({entries[ns]["path"] for ns in wanted})
         if not paths:
@@ -210,19 +213,37 @@ class VectorTable:
         both jobs read them.
         """
         manifest = self.ensure(self.dimension, self._require()["metric"])
-        version = manifest["version"]
         incoming, rows_in = self.prepare_incoming(namespace, records, written_at)
         if rows_in == 0:
-            return Commit(namespace, version, None, 0)
-        stored = self.read([namespace])
+            return Commit(namespace, manifest["version"], None, 0)
+        stored = self.read([namespace], manifest)
         kept = stored.join(incoming.select("id"), "id", "left_anti")
         snap = f"snapshots/{uuid.uuid4().hex}"
         kept.unionByName(incoming).write.parquet(f"{self.root}/{snap}")
-        entries = dict(manifest["namespaces"])
-        entries[namespace] = {"path": snap, "run_id": run_id}
-        new_version = self._commit(dict(manifest, namespaces=entries), version)
+        based_on = manifest["namespaces"].get(namespace)
+        new_version = self._commit_namespace(namespace, {"path": snap, "run_id": run_id}, based_on)
         return Commit(namespace, new_version, snap, rows_in)
 
+    def _commit_namespace(self, namespace: str, entry: dict, based_on: dict | None, attempts: int = 50) -> int:
+        """Point ``namespace`` at ``entry`` in a new manifest version.
+
+        Writers of other namespaces may commit meanwhile; the commit is then
+        retried on the newest manifest.  If ``namespace`` itself moved on from
+        ``based_on``, the new snapshot would undo that change, so the commit
+        is refused.
+        """
+        for _ in range(attempts):
+            current = self._require()
+            if current["namespaces"].get(namespace) != based_on:
+                raise ConcurrentCommit(f"namespace {namespace} of {self.root} changed during the merge")
+            entries = dict(current["namespaces"])
+            entries[namespace] = entry
+            try:
+                return self._commit(dict(current, namespaces=entries), current["version"])
+            except ConcurrentCommit:
+                continue
+        raise ConcurrentCommit(f"gave up committing namespace {namespace} of {self.root} after {attempts} attempts")
+
 
 def stored_shape(records: DataFrame, namespace: Column | str, written_at: Column | None = None) -> DataFrame:
     """Records (``id, values, metadata``) as stored rows, metadata as JSON text."""

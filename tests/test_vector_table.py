@@ -4,10 +4,11 @@ import datetime as dt
 import json
 import os
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from salesvec.sources.vector_table import ManifestMismatch, VectorTable
+from salesvec.sources.vector_table import ConcurrentCommit, ManifestMismatch, VectorTable
 
 
 def rows(spark, items, dim=4):
@@ -42,6 +43,24 @@ def test_upsert_twice_equals_once(spark, table):
     assert sorted(map(tuple, table.read().collect())) == once
 
 
+def test_concurrent_upserts_of_different_namespaces_all_commit(spark, table):
+    names = [f"n{i}" for i in range(6)]
+    with ThreadPoolExecutor(max_workers=len(names)) as pool:
+        list(pool.map(lambda i: table.upsert(names[i], rows(spark, [("1", i), ("2", i)])), range(len(names))))
+    assert content(table) == sorted((n, k, float(i)) for i, n in enumerate(names) for k in ("1", "2"))
+    assert table.manifest()["version"] == 1 + len(names)
+
+
+def test_commit_based_on_a_moved_namespace_is_refused(spark, table):
+    table.upsert("a", rows(spark, [("1", 1)]))
+    stale = table.manifest()["namespaces"]["a"]
+    table.upsert("b", rows(spark, [("1", 2)]))  # another namespace moving on is fine
+    table.upsert("a", rows(spark, [("2", 3)]))  # this namespace moving on is not
+    with pytest.raises(ConcurrentCommit):
+        table._commit_namespace("a", {"path": "snapshots/none", "run_id": None}, stale)
+    assert content(table) == [("a", "1", 1.0), ("a", "2", 3.0), ("b", "1", 2.0)]
+
+
 def test_empty_upsert_leaves_table_unchanged(spark, table):
     table.upsert("a", rows(spark, [("1", 1)]))
     version = table.manifest()["version"]
