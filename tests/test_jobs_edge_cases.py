@@ -9,8 +9,10 @@ from salesvec.functions.embedding import hashing_embedding
 from salesvec.operators import profiles
 from salesvec.operators.records import RECORD
 from salesvec.plans import jobs
+from salesvec.plans.runner import run_job
 from salesvec.sources import schemas
 from salesvec.sources.tables import FrameTables
+from salesvec.sources.vector_table import VectorTable
 
 
 @pytest.fixture(scope="module")
@@ -134,3 +136,11 @@ def test_join_drop_report(tables):
         ("store-segmentation", 4, "no_transactions"),
         ("store-segmentation", 5, "no_density"),
     ]
+
+
+def test_job_without_records_leaves_vector_table_unchanged(spark, tmp_path):
+    empty = FrameTables(spark, transactions=spark.createDataFrame([], schemas.TRANSACTIONS))
+    table = VectorTable(spark, str(tmp_path / "vectors"))
+    result = run_job(spark, jobs.LOGISTICS, empty, table, str(tmp_path / "run"))
+    assert result.counts.get(RECORD, 0) == 0 and result.commit is None
+    assert table.manifest()["version"] == 1 and table.namespaces() == []
