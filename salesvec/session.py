@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that suit wide (1536-double) rows; applied by ``configure``.
 RECOMMENDED_CONF = {
@@ -47,3 +47,18 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new, unique folder under the shared folder for one run of ``job``."""
     return f"{shared_dir(spark)}/salesvec/{job}/{uuid.uuid4().hex}"
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """``df`` spread round-robin over the cores when it has fewer partitions than them.
+
+    For costly per-row work (embedding, scoring) over a scan: a small file
+    is read as one split and would leave the other cores idle, while a large
+    input arrives in many splits and is returned unchanged, without a
+    shuffle.  Meant for frames without a shuffle of their own, whose
+    partition count is known from planning alone.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
