@@ -27,6 +27,18 @@ def first_reason(rules: Sequence[tuple[str, Column]]) -> Column:
     return out
 
 
+def spread_before_widening(df: DataFrame) -> DataFrame:
+    """Narrow profile rows spread over ``spark.sql.shuffle.partitions`` partitions, ready to be padded.
+
+    Adaptive execution sizes an aggregate's output partitions by its narrow
+    rows, a few numbers each; padding them to vectors makes every row about
+    a hundred times wider, so the coalesced partitions would each write a
+    hundred times the advisory size.  An explicit partition count is kept as
+    it is, and this shuffle still carries only the narrow rows.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def candidates(
     df: DataFrame,
     namespace: str,

@@ -18,7 +18,7 @@ from salesvec import DIMENSION
 from salesvec.functions import vectors as V
 from salesvec.functions.embedding import embed_text
 from salesvec.operators import profiles
-from salesvec.operators.records import candidates
+from salesvec.operators.records import candidates, spread_before_widening
 from salesvec.sources import schemas
 from salesvec.session import spread_small_input
 from salesvec.sources.tables import SalesTables
@@ -45,7 +45,7 @@ def store_segmentation(t: SalesTables, dimension: int = DIMENSION, namespace: st
         "store_name", "department", "municipality", V.to_double("area_sq_km").alias("area_sq_km")
     )
     return candidates(
-        p,
+        spread_before_widening(p),
         namespace,
         V.record_id("store_id"),
         V.feature_vector(features, dimension),
@@ -71,7 +71,7 @@ def logistics_candidates(p: DataFrame, dimension: int = DIMENSION, namespace: st
         F.col("region_id"),
     ]
     return candidates(
-        p,
+        spread_before_widening(p),
         namespace,
         V.record_id("store_id"),
         V.feature_vector(features, dimension),
@@ -90,7 +90,7 @@ def salesrep(t: SalesTables, dimension: int = DIMENSION, namespace: str = SALES_
         F.col("avg_sale_value"),
     ]
     return candidates(
-        p,
+        spread_before_widening(p),
         namespace,
         V.record_id("salesrep_id"),
         V.feature_vector(features, dimension),
