@@ -28,15 +28,19 @@ def first_reason(rules: Sequence[tuple[str, Column]]) -> Column:
 
 
 def spread_before_widening(df: DataFrame) -> DataFrame:
-    """Narrow profile rows spread over ``spark.sql.shuffle.partitions`` partitions, ready to be padded.
+    """Narrow profile rows spread round robin over the shuffle partitions, ready to be padded.
 
     Adaptive execution sizes an aggregate's output partitions by its narrow
     rows, a few numbers each; padding them to vectors makes every row about
     a hundred times wider, so the coalesced partitions would each write a
     hundred times the advisory size.  An explicit partition count is kept as
-    it is, and this shuffle still carries only the narrow rows.
+    it is, and this shuffle still carries only the narrow rows.  The count is
+    ``spark.sql.shuffle.partitions``, at most four per core: padding and
+    writing stream their rows, so more partitions would only add small files.
     """
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    spark = df.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(max(1, min(configured, 4 * spark.sparkContext.defaultParallelism)))
 
 
 def candidates(
