@@ -7,7 +7,9 @@ from pyspark.sql.window import Window
 
 from conftest import data_dir
 from salesvec.operators.ordering import with_position
+from salesvec.operators.records import spread_before_widening
 from salesvec.plans import jobs
+from salesvec.session import spread_small_input
 from salesvec.sources.tables import SalesTables
 
 
@@ -64,3 +66,20 @@ def test_global_position_matches_row_number(spark):
     got = with_position(df, [F.col("k").asc()]).select("k", "position")
     want = df.select("k", F.row_number().over(Window.orderBy("k")).alias("position"))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_numeric_job_repartitions_narrow_rows_before_padding(spark):
+    plan = executed(jobs.store_logistics(SalesTables(spark, data_dir("sf0.01"))))
+    exchange = plan.index("RoundRobinPartitioning")
+    # The vector column is projected above the round-robin exchange, the aggregate runs below it.
+    assert plan.index(" AS values#") < exchange < plan.index("HashAggregate")
+
+
+def test_small_inputs_are_spread_and_large_ones_kept(spark):
+    cores = spark.sparkContext.defaultParallelism
+    one = spark.range(100).coalesce(1)
+    assert spread_small_input(one).rdd.getNumPartitions() == cores
+    many = spark.range(100).repartition(cores + 3)
+    assert spread_small_input(many) is many
+    wanted = min(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * cores)
+    assert spread_before_widening(one).rdd.getNumPartitions() == wanted
