@@ -81,8 +81,8 @@ def fit_language_profiles(docs: DataFrame, per_language: int = 300) -> dict[str,
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for lang, text in zip(batch["lang"], batch["text"]):
-                values, counts = _grams(text)
+            for lang, texts in batch.groupby("lang")["text"]:
+                values, counts = _grams(" ".join(texts))
                 yield pd.DataFrame({"lang": lang, "gram": values, "n": counts})
 
     # A few hundred rows for each language of the corpus: small enough for every task.

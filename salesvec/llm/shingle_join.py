@@ -95,10 +95,11 @@ def _common_grams(summaries: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _prefixes(docs: DataFrame, common: tuple[np.ndarray, np.ndarray], percent: int) -> DataFrame:
-    """``set_id, n, prefix, common``: each set's first n-grams in the global order.
+    """``doc_id, prefix, common``: each set's first n-grams in the global order.
 
     The order puts common n-grams last, by frequency.  Two sets that are
-    similar enough share one of these first n-grams.
+    similar enough share one of these first n-grams.  A set that a task has
+    seen is mostly left out when it comes again.
     """
     known, place = common
 
@@ -106,7 +107,7 @@ def _prefixes(docs: DataFrame, common: tuple[np.ndarray, np.ndarray], percent: i
         done: set[bytes] = set()
         for batch in batches:
             rows = []
-            for content in batch["text"]:
+            for doc_id, content in zip(batch["doc_id"], batch["text"]):
                 grams = shingles(content)
                 key = _set_id(grams)
                 if key is None or key in done:
@@ -118,12 +119,25 @@ def _prefixes(docs: DataFrame, common: tuple[np.ndarray, np.ndarray], percent: i
                     rank = np.where(known[at] == grams, place[at], 0)
                 size = len(grams) - -(-percent * len(grams) // 100) + 1
                 chosen = np.argsort(rank, kind="stable")[:size]
-                rows.append((key, len(grams), grams[chosen], rank[chosen] > 0))
-            if len(done) > 100_000:  # only spares repeated work
+                rows.append((doc_id, grams[chosen], rank[chosen] > 0))
+            if len(done) > 100_000:
                 done.clear()
-            yield pd.DataFrame(rows, columns=["set_id", "n", "prefix", "common"])
+            yield pd.DataFrame(rows, columns=["doc_id", "prefix", "common"])
 
-    return docs.select("text").mapInPandas(first, "set_id binary, n int, prefix array<long>, common array<boolean>")
+    return docs.where("doc_id is not null").mapInPandas(first, "doc_id long, prefix array<long>, common array<boolean>")
+
+
+def _fragments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Each set cut into the ``FRAGMENTS`` ranges of the n-gram order."""
+    bounds = np.array([(i << 64) // FRAGMENTS - (1 << 63) for i in range(1, FRAGMENTS)], np.int64)
+    for batch in batches:
+        rows = []
+        for key, content in zip(batch["set_id"], batch["text"]):
+            grams = shingles(content)
+            if _set_id(grams) == key:
+                parts = np.split(grams, np.searchsorted(grams, bounds))
+                rows.extend((key, i, len(grams), part) for i, part in enumerate(parts))
+        yield pd.DataFrame(rows, columns=["set_id", "fragment", "n", "grams"])
 
 
 def _may_link(a: str, b: str, percent: int) -> Column:
@@ -132,20 +146,34 @@ def _may_link(a: str, b: str, percent: int) -> Column:
     return (100 + percent) * left >= percent * (F.col(f"{a}.n") + F.col(f"{b}.n"))
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The ``pairs`` (columns ``a`` and ``b``, ids of sets) that are similar enough.
+def _linked(pairs: DataFrame, texts: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """The links (``a`` and ``b``, ids of documents) among ``pairs`` of sets.
 
     The overlap is counted for each fragment of the n-gram order by itself and
-    summed up for each pair.
+    summed up for each pair.  Only the sets that occur in a pair are made, from
+    the text of the class's first document.
     """
-    side = lambda name: sets.select(
-        F.col("set_id").alias(name), "fragment", F.col("grams").alias(f"{name}_grams"), F.col("n").alias(f"{name}_n")
-    )
+    pairs = staged(pairs, "set-pairs")
+    needed = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct().join(classes, "set_id")
+    held = texts.join(needed, texts["doc_id"] == needed["id"]).select("set_id", "text")
+    sets = held.mapInPandas(_fragments, "set_id binary, fragment int, n int, grams array<long>")
+
+    def side(name: str) -> DataFrame:
+        return sets.select(
+            F.col("set_id").alias(name), "fragment", F.col("grams").alias(f"{name}_grams"), F.col("n").alias(f"{name}_n")
+        )
+
     cut = pairs.withColumn("fragment", F.explode(F.sequence(F.lit(0), F.lit(FRAGMENTS - 1))))
     both = cut.join(side("a"), ["a", "fragment"]).join(side("b"), ["b", "fragment"])
-    partial = F.size(F.array_intersect("a_grams", "b_grams")).alias("shared")
-    overlap = both.select("a", "b", (F.col("a_n") + F.col("b_n")).alias("n"), partial).groupBy("a", "b", "n")
-    return overlap.agg(F.sum("shared").alias("shared")).where((100 + percent) * F.col("shared") >= percent * F.col("n")).select("a", "b")
+    partial = both.select(
+        "a", "b", "fragment", (F.col("a_n") + F.col("b_n")).alias("n"), F.size(F.array_intersect("a_grams", "b_grams")).alias("shared")
+    )
+    # Rows that repeat a document repeat its fragments, too.
+    overlap = partial.distinct().groupBy("a", "b", "n").agg(F.sum("shared").alias("shared"))
+    links = overlap.where((100 + percent) * F.col("shared") >= percent * F.col("n"))
+    named = lambda name: classes.select(F.col("set_id").alias(name), F.col("id").alias(f"{name}_id"))
+    named_links = links.join(named("a"), "a").join(named("b"), "b")
+    return staged(named_links.select(F.col("a_id").alias("a"), F.col("b_id").alias("b")), "links")
 
 
 def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
@@ -178,41 +206,19 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
 
     # N-grams that only one set has among its first ones go; common ones are known to be shared.
     index = _prefixes(texts, _common_grams(summaries), percent).select(
-        "set_id", "n", F.posexplode(F.arrays_zip("prefix", "common")).alias("place", "x")
-    )
-    index = index.select(
-        F.col("x.prefix").alias("gram"),
-        F.when(F.col("x.common"), F.pmod(F.xxhash64("set_id"), F.lit(1 << 20))).otherwise(-1).alias("part"),
-        "set_id",
-        "n",
-        "place",
+        "doc_id", F.posexplode(F.arrays_zip("prefix", "common")).alias("place", "x")
     )
-    holders = Window.partitionBy("gram", "part").orderBy("set_id")
-    alone = F.lag("n").over(holders).isNull() & F.lead("n").over(holders).isNull()
-    shared = index.withColumn("alone", alone).where("part >= 0 or not alone").select("gram", "set_id", "n", "place").distinct()
-    shared = staged(shared, "shared-ngrams")
-
-    def fragments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bounds = [(i << 64) // FRAGMENTS - (1 << 63) for i in range(1, FRAGMENTS)]
-        for batch in batches:
-            for key, content in zip(batch["set_id"], batch["text"]):
-                grams = shingles(content)
-                parts = np.split(grams, np.searchsorted(grams, np.array(bounds, np.int64)))
-                yield pd.DataFrame({"set_id": key, "fragment": range(FRAGMENTS), "n": len(grams), "grams": parts})
-
-    compared = shared.select("set_id").distinct().join(classes, "set_id").select("set_id", F.col("id").alias("doc_id"))
-    sets = texts.join(compared, "doc_id").dropDuplicates(["doc_id", "set_id"]).select("set_id", "text")
-    sets = staged(sets.mapInPandas(fragments, "set_id binary, fragment int, n int, grams array<long>"), "compared-sets")
+    part = F.when(F.col("x.common"), F.pmod(F.hash("doc_id"), F.lit(1 << 20))).otherwise(-1)
+    index = index.select(F.col("x.prefix").alias("gram"), part.alias("part"), "doc_id", "place")
+    holders = Window.partitionBy("gram", "part").orderBy("doc_id")
+    alone = F.lag("place").over(holders).isNull() & F.lead("place").over(holders).isNull()
+    shared = index.withColumn("alone", alone).where("part >= 0 or not alone")
+    sized = documents.where("set_id is not null").distinct()
+    shared = staged(shared.join(sized, "doc_id").select("gram", "set_id", "n", "place").distinct(), "shared-ngrams")
 
     foremost = shared.groupBy("gram").agg(F.min(F.struct("place", "set_id", "n")).alias("f")).select("gram", "f.*")
     pairs = shared.alias("x").join(foremost.alias("y"), "gram").where("x.set_id != y.set_id").where(_may_link("x", "y", percent))
-    found = staged(_linked(_ordered(pairs), sets, percent), "links")
-
-    def by_document(links: DataFrame) -> DataFrame:
-        named = lambda name: classes.select(F.col("set_id").alias(name), F.col("id").alias(f"{name}_id"))
-        return links.join(named("a"), "a").join(named("b"), "b").select(F.col("a_id").alias("a"), F.col("b_id").alias("b"))
-
-    first_links = staged(by_document(found), "links")
+    first_links = _linked(_ordered(pairs), texts, classes, percent)
     reached = connected_components(first_links)
     owner = classes.join(reached, "id", "left").select("set_id", F.coalesce("component", "id").alias("component"))
     placed = staged(shared.join(owner, "set_id"), "placed-ngrams")
@@ -223,7 +229,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     open_rows = placed.join(divided, "gram")
     rest = open_rows.where("component != main").alias("x").join(open_rows.alias("y"), "gram")
     rest = rest.where("x.component != y.component").where(_may_link("x", "y", percent))
-    more = by_document(_linked(_ordered(rest), sets, percent))
+    more = _linked(_ordered(rest), texts, classes, percent)
     components = connected_components(first_links.union(more))
 
     groups = classes.join(components, "id", "left").select("set_id", F.coalesce("component", "id").alias("component_id"))
