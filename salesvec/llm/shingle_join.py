@@ -153,7 +153,6 @@ def _linked(pairs: DataFrame, texts: DataFrame, classes: DataFrame, percent: int
     summed up for each pair.  Only the sets that occur in a pair are made, from
     the text of the class's first document.
     """
-    pairs = staged(pairs, "set-pairs")
     needed = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct().join(classes, "set_id")
     held = texts.join(needed, texts["doc_id"] == needed["id"]).select("set_id", "text")
     sets = held.mapInPandas(_fragments, "set_id binary, fragment int, n int, grams array<long>")
@@ -218,8 +217,9 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
 
     foremost = shared.groupBy("gram").agg(F.min(F.struct("place", "set_id", "n")).alias("f")).select("gram", "f.*")
     pairs = shared.alias("x").join(foremost.alias("y"), "gram").where("x.set_id != y.set_id").where(_may_link("x", "y", percent))
-    first_links = _linked(_ordered(pairs), texts, classes, percent)
-    reached = connected_components(first_links)
+    pairs = staged(_ordered(pairs), "set-pairs")
+    links = _linked(pairs, texts, classes, percent)
+    reached = connected_components(links)
     owner = classes.join(reached, "id", "left").select("set_id", F.coalesce("component", "id").alias("component"))
     placed = staged(shared.join(owner, "set_id"), "placed-ngrams")
     divided = placed.groupBy("gram").agg(
@@ -229,8 +229,10 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     open_rows = placed.join(divided, "gram")
     rest = open_rows.where("component != main").alias("x").join(open_rows.alias("y"), "gram")
     rest = rest.where("x.component != y.component").where(_may_link("x", "y", percent))
-    more = _linked(_ordered(rest), texts, classes, percent)
-    components = connected_components(first_links.union(more))
+    rest = staged(_ordered(rest).join(pairs, ["a", "b"], "left_anti"), "set-pairs")
+    components = reached
+    if not rest.isEmpty():
+        components = connected_components(links.union(_linked(rest, texts, classes, percent)))
 
     groups = classes.join(components, "id", "left").select("set_id", F.coalesce("component", "id").alias("component_id"))
     return documents.join(groups, "set_id", "left").select(
