@@ -22,8 +22,9 @@ def shuffled_position(number: Column, rows: int, seed: int) -> Column:
     each of the spare numbers once at most; for large tables it is cut where
     a longer one has a chance below 1e-30, and an unfinished walk raises.
     """
-    left = max(1, math.isqrt(max(rows - 1, 0)) + 1)
-    right = max(1, -(-rows // left))
+    rows = max(1, rows)
+    left = math.isqrt(rows - 1) + 1
+    right = -(-rows // left)
     spare = left * right - rows
     walks = min(spare, math.ceil(-30 / math.log10(spare / (left * right)))) if spare else 0
 

@@ -86,7 +86,7 @@ def _common_grams(summaries: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     )
     # How many there are from each power of two on tells from which count on they fit.
     sizes = counted.groupBy(F.floor(F.log2(F.col("n") * 1.0)).cast("int").alias("power")).count().collect()
-    least = min((r["power"] for r in sizes if sum(s["count"] for s in sizes if s["power"] >= r["power"]) <= COMMON), default=63)
+    least = min((r["power"] for r in sizes if sum(s["count"] for s in sizes if s["power"] >= r["power"]) <= COMMON), default=62)
     rows = counted.where(F.col("n") >= F.lit(1 << least).cast("long")).collect()
     rows.sort(key=lambda r: (r["n"], r["gram"]))
     grams = np.array([r["gram"] for r in rows], np.int64)
