@@ -93,7 +93,7 @@ def store_sales_profile(
     if approximate_days:
         from salesvec.operators.reports import approx_distinct
 
-        days = approx_distinct(transactions, "store_id", "purchase_date", relative_sd, name="purchase_frequency")
+        days = approx_distinct(transactions, "store_id", "purchase_date", name="purchase_frequency")
         totals = totals.join(days, "store_id", "inner")
     geo = store_geography(stores, region_density, sales_regions)
     return totals.join(geo, "store_id", "inner").select(

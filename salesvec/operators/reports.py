@@ -202,36 +202,22 @@ def segment_criteria_coverage(segments: DataFrame, subsegments: DataFrame, segme
     )
 
 
-def approx_distinct(
-    df: DataFrame, key: str, col: str, relative_sd: float = 0.01, exact_below: int = 100, name: str = "distinct"
-) -> DataFrame:
-    """Per ``key``: distinct non-NULL ``col`` values, estimated by HyperLogLog++, exact when small.
-
-    Keys whose estimate is under twice ``exact_below`` are counted again
-    exactly from their (key, value) pairs, which are few by definition and
-    combined map-side; every other key keeps its sketch estimate.
+def approx_distinct(df: DataFrame, key: str, col: str, name: str = "distinct", log_size: int = 14) -> DataFrame:
+    """Per non-NULL ``key``: the number of distinct non-NULL ``col`` values from a theta sketch.
+
+    A sketch holds up to ``2 ** log_size`` values; counts below half of that
+    are exact, greater ones are off by less than 1 % as a rule.
     """
-    est = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.approx_count_distinct(col, relative_sd).alias("_est"))
-    small = est.where(F.col("_est") < F.lit(2 * exact_below)).select(key)
-    exact = (
-        df.where(F.col(col).isNotNull())
-        .join(small, key, "left_semi")
-        .select(key, col)
-        .distinct()
-        .groupBy(key)
-        .agg(F.count(F.lit(1)).alias("_exact"))
-    )
-    value = F.when(F.col("_est") < F.lit(2 * exact_below), F.coalesce(F.col("_exact"), F.lit(0))).otherwise(
-        F.col("_est")
-    )
-    return est.join(exact, key, "left").select(key, value.cast("long").alias(name))
+    sketch = F.theta_sketch_agg(F.col(col).cast("string"), log_size)
+    counted = df.where(F.col(key).isNotNull()).groupBy(key).agg(sketch.alias("_sketch"))
+    return counted.select(key, F.coalesce(F.theta_sketch_estimate("_sketch"), F.lit(0)).cast("long").alias(name))
 
 
-def approx_salesrep_unique_stores(sales_personnel: DataFrame, transactions: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """Per rep with transactions: exact rows and an estimate of distinct stores (exact below 100)."""
+def approx_salesrep_unique_stores(sales_personnel: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Per rep with transactions: exact rows and an estimate of distinct stores (exact for small numbers)."""
     tx = transactions.where(F.col("salesrep_id").isNotNull())
     rows = tx.groupBy("salesrep_id").agg(F.count(F.lit(1)).alias("transactions"))
-    stores = approx_distinct(tx, "salesrep_id", "store_id", relative_sd, name="unique_stores")
+    stores = approx_distinct(tx, "salesrep_id", "store_id", name="unique_stores")
     per_rep = rows.join(stores, "salesrep_id", "inner")
     return sales_personnel.select("salesrep_id").join(per_rep, "salesrep_id", "inner").select(
         "salesrep_id", F.col("transactions").cast("long"), F.col("unique_stores").cast("long")

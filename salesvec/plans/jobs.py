@@ -20,7 +20,6 @@ from salesvec.functions.embedding import embed_text
 from salesvec.operators import profiles
 from salesvec.operators.records import candidates, spread_before_widening
 from salesvec.sources import schemas
-from salesvec.session import spread_small_input
 from salesvec.sources.tables import SalesTables
 
 STORE_SEGMENTATION = "store-segmentation"
@@ -102,11 +101,10 @@ def salesrep(t: SalesTables, dimension: int = DIMENSION, namespace: str = SALES_
 def products(t: SalesTables, dimension: int = DIMENSION, namespace: str = PRODUCTS, embedder=None) -> DataFrame:
     """Product descriptions embedded as text vectors, with catalogue metadata.
 
-    Only rows with both a description and a price reach the embedder.  A
-    catalogue small enough to be one split is spread over the cores first,
-    since embedding is the costly step.
+    Only rows with both a description and a price reach the embedder.  The
+    narrow rows are spread first, since embedding is the costly step.
     """
-    src = spread_small_input(t.products)
+    src = spread_before_widening(t.products)
     eligible = F.col("description").isNotNull() & F.col("price").isNotNull()
     emb = embed_text(F.when(eligible, F.col("description")), embedder)
     with_emb = src.select("*", emb.alias("_embedding"))

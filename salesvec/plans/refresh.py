@@ -42,11 +42,15 @@ class RefreshResult:
     skipped: list[str] = field(default_factory=list)
 
 
+REJECTS = "namespace string, source_id string, reason string"
+EMBEDDING_JOBS = ("product_descriptions_2024", "segmentcriteria")
+
+
 def all_candidates(tables: SalesTables, dimension: int = DIMENSION, embedder=None) -> DataFrame:
     """Candidates of all five jobs in one frame (``namespace, id, values, metadata, reason``)."""
     frames = []
     for ns, job in JOBS.items():
-        args = {"embedder": embedder} if ns in ("product_descriptions_2024", "segmentcriteria") else {}
+        args = {"embedder": embedder} if ns in EMBEDDING_JOBS else {}
         cands = job.build(tables, dimension=dimension, **args)
         frames.append(cands.select("namespace", "id", "values", metadata_json(F.col("metadata")).alias("metadata"), "reason"))
     return reduce(DataFrame.unionByName, frames)
@@ -62,9 +66,16 @@ def refresh_all(
     metric: str = METRIC,
     stop_hook=None,
     concurrency: int = len(JOBS),
+    embedder=None,
+    namespaces: dict[str, str] | None = None,
 ) -> RefreshResult:
     """Run the five jobs, up to ``concurrency`` at a time, and upsert each into its namespace.
 
+    ``embedder`` serves the two jobs that embed text, and ``namespaces`` may
+    send a job's records to another namespace than its own.  The rejects and
+    counts of all jobs of this run, those of earlier attempts included, are
+    written to ``<work>/rejects`` and ``<work>/run_counts``.
+
     ``stop_hook(namespace, phase)`` is called before and after each
     namespace's job; raising ``StopRequested`` there interrupts the run like
     a stop would: jobs already running finish and commit, no further job
@@ -74,7 +85,8 @@ def refresh_all(
     table.ensure(dimension, metric)
     out = RefreshResult(run_id)
     done = table.committed_by(run_id)
-    out.skipped = [ns for ns in JOBS if ns in done]
+    target = {ns: (namespaces or {}).get(ns, ns) for ns in JOBS}
+    out.skipped = [ns for ns in JOBS if target[ns] in done]
     stopping = threading.Event()
 
     def one(ns: str) -> JobResult | None:
@@ -84,7 +96,8 @@ def refresh_all(
             if stop_hook:
                 stop_hook(ns, "before")
             result = run_job(
-                spark, JOBS[ns], tables, table, f"{work}/{ns}-{uuid.uuid4().hex[:8]}", run_id=run_id, dimension=dimension
+                spark, JOBS[ns], tables, table, f"{work}/{ns}-{uuid.uuid4().hex[:8]}", run_id=run_id, dimension=dimension,
+                namespace=target[ns], **({"embedder": embedder} if ns in EMBEDDING_JOBS else {}),
             )
             if stop_hook:
                 stop_hook(ns, "after")
@@ -93,7 +106,7 @@ def refresh_all(
             stopping.set()
             raise
 
-    pending = [ns for ns in JOBS if ns not in done]
+    pending = [ns for ns in JOBS if target[ns] not in done]
     error = None
     with ThreadPoolExecutor(max_workers=max(1, min(concurrency, len(pending) or 1))) as pool:
         futures = {ns: pool.submit(one, ns) for ns in pending}
@@ -107,10 +120,14 @@ def refresh_all(
                 out.results[ns] = result
     if error is not None:
         raise error
-    if out.results:
-        rejects = reduce(DataFrame.unionByName, [r.rejects for r in out.results.values()])
+    # Jobs without records have no commit, so their own results tell.
+    details = table.commit_details(run_id) | {
+        r.namespace: {"counts": r.counts, "rejects": r.rejects_path} for r in out.results.values()
+    }
+    if details:
+        rejects = spark.read.schema(REJECTS).parquet(*[d["rejects"] for d in details.values()])
         rejects.write.mode("overwrite").parquet(f"{work}/rejects")
-        counts = [(ns, reason, int(n)) for ns, r in out.results.items() for reason, n in r.counts.items()]
+        counts = [(ns, reason, int(n)) for ns, d in details.items() for reason, n in d["counts"].items()]
         spark.createDataFrame(counts, "namespace string, reason string, rows long").write.mode("overwrite").parquet(
             f"{work}/run_counts"
         )

@@ -90,6 +90,7 @@ def run_job(
     dimension: int = DIMENSION,
     metric: str = METRIC,
     upsert: bool = True,
+    namespace: str | None = None,
     **job_args,
 ) -> JobResult:
     """Run one vector job end to end.
@@ -97,21 +98,25 @@ def run_job(
     ``table`` is ensured (created, or checked for ``dimension`` and
     ``metric``) before anything runs.  Candidates are staged under
     ``<work>/candidates`` and the rejects, with their reasons, written to
-    ``<work>/rejects``.  A job with no records writes nothing to the vector
+    ``<work>/rejects``.  Records go to ``namespace``, the job's own by default.
+    The commit keeps the counts and the path of the rejects.  A job with no records writes nothing to the vector
     table.
     """
     job = JOBS[job] if isinstance(job, str) else job
     if table is not None:
         table.ensure(dimension, metric)
     observed = ObservedTables(tables)
-    cands = job.build(observed, dimension=dimension, **job_args)
+    namespace = job.namespace if namespace is None else namespace
+    cands = job.build(observed, dimension=dimension, **job_args).withColumn("namespace", F.lit(namespace))
     staged, counts = stage_candidates(spark, cands, f"{work}/candidates")
     rejects_path = f"{work}/rejects"
     rejects_of(staged).write.mode("error").parquet(rejects_path)
     commit = None
     if upsert and table is not None and counts.get(RECORD, 0) > 0:
-        commit = table.upsert(job.namespace, records_of(staged), run_id=run_id)
-    result = JobResult(job.namespace, staged, counts, observed.rows_read(), commit, rejects_path)
+        commit = table.upsert(
+            namespace, records_of(staged), run_id=run_id, details={"counts": counts, "rejects": rejects_path}
+        )
+    result = JobResult(namespace, staged, counts, observed.rows_read(), commit, rejects_path)
     log.info(
         "job %s: rows read %s, candidates %d, records %d, rejects %s",
         job.namespace,

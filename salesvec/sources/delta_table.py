@@ -1,0 +1,67 @@
+"""A table of sums kept as one delta per micro-batch and added up when read."""
+
+from __future__ import annotations
+
+import json
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from salesvec.sources.fs import FileSystem
+
+
+class SummedTable:
+    """Sums of ``schema``'s other columns by ``keys``.
+
+    A batch is committed by writing its number and folder into the next
+    version of a small log, so a batch that comes again changes nothing.
+    Every ``fold_after`` deltas are folded into one, which keeps reads cheap
+    and costs each row one rewrite in so many batches.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, keys: list[str], fold_after: int = 32):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self.keys = keys
+        self.fold_after = fold_after
+        self.fs = FileSystem(spark)
+
+    def _state(self) -> dict:
+        versions = sorted(n for n in self.fs.list_names(f"{self.root}/_log") if n.startswith("v"))
+        if not versions:
+            return {"version": 0, "last_batch": -1, "deltas": []}
+        return json.loads(self.fs.read_text(f"{self.root}/_log/{versions[-1]}"))
+
+    def _summed(self, rows: DataFrame) -> DataFrame:
+        sums = [F.sum(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields if f.name not in self.keys]
+        return rows.groupBy(*self.keys).agg(*sums).select(*self.schema.names)
+
+    def read(self) -> DataFrame:
+        deltas = self._state()["deltas"]
+        if not deltas:
+            return self.spark.createDataFrame([], self.schema)
+        return self._summed(self.spark.read.schema(self.schema).parquet(*[f"{self.root}/{d}" for d in deltas]))
+
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Add the sums of ``rows``, unless batch ``batch_id`` is in already."""
+        state = self._state()
+        if batch_id <= state["last_batch"]:
+            return
+        deltas = [*state["deltas"], self._written(self._summed(rows))]
+        if len(deltas) > self.fold_after:
+            folded = self.spark.read.schema(self.schema).parquet(*[f"{self.root}/{d}" for d in deltas])
+            deltas = [self._written(self._summed(folded))]
+        version = state["version"] + 1
+        self.fs.mkdirs(f"{self.root}/_log")
+        draft = f"{self.root}/_log/.draft-{uuid.uuid4().hex}"
+        self.fs.write_text(draft, json.dumps({"version": version, "last_batch": batch_id, "deltas": deltas}))
+        if not self.fs.rename(draft, f"{self.root}/_log/v{version:08d}.json"):
+            raise RuntimeError(f"concurrent commit on {self.root}")
+
+    def _written(self, rows: DataFrame) -> str:
+        folder = f"data/{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self.root}/{folder}")
+        return folder

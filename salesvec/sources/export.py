@@ -152,7 +152,7 @@ def _batches(sink: Sink, batch_size: int, on_error: str):
             except Exception as exc:
                 if on_error != "skip":
                     raise
-                status, error = "failed", str(exc)[:500]
+                status, error = "failed", str(exc)
             return pd.DataFrame(
                 {"namespace": [namespace], "batch_id": [batch_id], "records": [len(batch)], "status": [status], "error": [error]}
             ).astype({"records": "int32"})

@@ -111,7 +111,11 @@ class VectorTable:
 
     def committed_by(self, run_id: str) -> set[str]:
         """Namespaces whose current snapshot was committed by ``run_id``."""
-        return {ns for ns, e in self._require()["namespaces"].items() if e.get("run_id") == run_id}
+        return set(self.commit_details(run_id))
+
+    def commit_details(self, run_id: str) -> dict[str, dict]:
+        """What ``run_id`` kept with its commits, by namespace."""
+        return {ns: e.get("details", {}) for ns, e in self._require()["namespaces"].items() if e.get("run_id") == run_id}
 
     # -- reading ----------------------------------------------------------------
     def read(self, namespaces: list[str] | None = None, manifest: dict | None = None) -> DataFrame:
@@ -139,14 +143,15 @@ class VectorTable:
         snap = f"snapshots/{uuid.uuid4().hex}"
         rows = stored.select(*[F.col(f.name).cast(f.dataType) for f in schemas.VECTOR_RECORDS.fields])
         rows = rows.dropDuplicates(["namespace", "id"])
-        rows.withColumn("_ns", F.col("namespace")).write.partitionBy("_ns").parquet(f"{self.root}/{snap}")
+        # The prefix keeps an empty name apart from a missing one.
+        rows.withColumn("_ns", F.concat(F.lit("n"), "namespace")).write.partitionBy("_ns").parquet(f"{self.root}/{snap}")
         entries = dict(manifest["namespaces"])
         for name in self.fs.list_names(f"{self.root}/{snap}"):
             if name.startswith("_ns="):
-                ns = unquote(name[4:])
-                if ns == "__HIVE_DEFAULT_PARTITION__":
-                    continue
-                entries[ns] = {"path": f"{snap}/{name}", "run_id": run_id}
+                folder = unquote(name[4:])
+                if folder == "__HIVE_DEFAULT_PARTITION__":
+                    raise ValueError("stored rows need a namespace")
+                entries[folder[1:]] = {"path": f"{snap}/{name}", "run_id": run_id}
         return self._commit(dict(manifest, namespaces=entries), version)
 
     def prepare_incoming(
@@ -186,30 +191,20 @@ class VectorTable:
         stored = shaped.select(F.lit(namespace).alias("namespace"), "id", "values", "metadata", ts.alias("written_at"))
         return stored, ids
 
-    def merged(self, namespace: str, incoming: DataFrame) -> DataFrame:
-        """The namespace after the upsert: stored rows outside the incoming ids, plus incoming.
-
-        Only the incoming ids take part in the anti-join; the planner
-        broadcasts them when they are small, so the stored rows are filtered
-        in place, and the wide incoming rows are only appended.
-        """
-        stored = self.read([namespace])
-        kept = stored.join(incoming.select("id"), "id", "left_anti")
-        return kept.unionByName(incoming)
-
     def upsert(
         self,
         namespace: str,
         records: DataFrame,
         run_id: str | None = None,
         written_at: dt.datetime | None = None,
+        details: dict | None = None,
     ) -> Commit:
         """Insert new ids and replace existing ones in ``namespace``; delete nothing.
 
         A narrow id-only job counts the accepted incoming rows; when there
         are none the table is left unchanged.  Otherwise one Spark job writes
         the merged namespace to a new snapshot and one manifest commit
-        switches to it.  Callers should pass staged or persisted records, as
+        switches to it.  ``details`` are kept with the commit.  Callers should pass staged or persisted records, as
         both jobs read them.
         """
         manifest = self.ensure(self.dimension, self._require()["metric"])
@@ -221,7 +216,7 @@ class VectorTable:
         snap = f"snapshots/{uuid.uuid4().hex}"
         kept.unionByName(incoming).write.parquet(f"{self.root}/{snap}")
         based_on = manifest["namespaces"].get(namespace)
-        new_version = self._commit_namespace(namespace, {"path": snap, "run_id": run_id}, based_on)
+        new_version = self._commit_namespace(namespace, {"path": snap, "run_id": run_id, "details": details or {}}, based_on)
         return Commit(namespace, new_version, snap, rows_in)
 
     def _commit_namespace(self, namespace: str, entry: dict, based_on: dict | None, attempts: int = 50) -> int:
@@ -244,17 +239,3 @@ class VectorTable:
                 continue
         raise ConcurrentCommit(f"gave up committing namespace {namespace} of {self.root} after {attempts} attempts")
 
-
-def stored_shape(records: DataFrame, namespace: Column | str, written_at: Column | None = None) -> DataFrame:
-    """Records (``id, values, metadata``) as stored rows, metadata as JSON text."""
-    ns = F.lit(namespace) if isinstance(namespace, str) else namespace
-    meta = F.col("metadata")
-    if isinstance(records.schema["metadata"].dataType, T.StructType):
-        meta = metadata_json(meta)
-    return records.select(
-        ns.alias("namespace"),
-        F.col("id").cast("string").alias("id"),
-        F.col("values").cast("array<double>").alias("values"),
-        meta.alias("metadata"),
-        (F.current_timestamp() if written_at is None else written_at).alias("written_at"),
-    )

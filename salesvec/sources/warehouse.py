@@ -16,17 +16,17 @@ from pyspark.sql import functions as F
 
 from salesvec.sources import schemas
 
-# The key column to split each input on, and the warehouse table it is read from by default.
+# The key column to split each input on.
 JOB_INPUTS = {
-    "transactions": ("transaction_id", "SALES.TRANSACTIONS"),
-    "stores": ("store_id", "STOREFRONTS.STORES"),
-    "sales_regions": ("region_id", "STOREFRONTS.REGION"),
-    "region_density": ("density_id", "STOREFRONTS.POPULATIONDENSITY"),
-    "sales_personnel": ("salesrep_id", "STOREFRONTS.SALESPERSONNEL"),
-    "products": ("product_id", "PRODUCTS"),
-    "segments": ("segment_id", "SEGMENTS.SEGMENTS"),
-    "subsegments": ("subsegment_id", "SEGMENTS.SUBSEGMENTS"),
-    "segment_criteria": ("criteria_id", "SEGMENTS.SEGMENTCRITERIA"),
+    "transactions": "transaction_id",
+    "stores": "store_id",
+    "sales_regions": "region_id",
+    "region_density": "density_id",
+    "sales_personnel": "salesrep_id",
+    "products": "product_id",
+    "segments": "segment_id",
+    "subsegments": "subsegment_id",
+    "segment_criteria": "criteria_id",
 }
 
 
@@ -48,13 +48,12 @@ def read_input(
     url: str,
     name: str,
     properties: dict,
-    source: str | None = None,
-    num_partitions: int = 64,
+    source: str,
+    num_partitions: int,
     fetch_size: int = 10_000,
 ) -> DataFrame:
-    """Read job input ``name`` from the warehouse in ``num_partitions`` key ranges."""
-    key, default_source = JOB_INPUTS[name]
-    source = source or default_source
+    """Read job input ``name`` from the warehouse table ``source`` in ``num_partitions`` key ranges."""
+    key = JOB_INPUTS[name]
     schema = schemas.TABLES[name]
     reader = spark.read.format("jdbc").options(url=url, fetchsize=str(fetch_size), **properties)
     bounds = key_bounds(spark, url, source, key, properties)
@@ -74,6 +73,8 @@ def read_input(
     return df.select(*[F.col(lower[f.name]).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def read_inputs(spark: SparkSession, url: str, properties: dict, names: list[str] | None = None, **kwargs) -> dict[str, DataFrame]:
-    """Several job inputs at once, keyed by input name."""
-    return {n: read_input(spark, url, n, properties, **kwargs) for n in (names or list(JOB_INPUTS))}
+def read_inputs(
+    spark: SparkSession, url: str, properties: dict, sources: dict[str, str], num_partitions: int, **kwargs
+) -> dict[str, DataFrame]:
+    """Several job inputs at once; ``sources`` maps each input name to its warehouse table."""
+    return {n: read_input(spark, url, n, properties, source, num_partitions, **kwargs) for n, source in sources.items()}

@@ -1,11 +1,11 @@
 """Daily store sales from a transaction stream with a lateness bound.
 
 Only rows recorded before midnight UTC at the start of purchase_date plus
-the lateness are counted, a rule of each row alone, so the result does not
-depend on arrival order.  The event time is the purchase day; a watermark of
-the same lateness lets Spark drop the state of days that can no longer
-change.  Update mode hands each changed (store, day) to ``foreachBatch``,
-which merges it into a keyed table.
+the lateness are counted.  That is a rule of each row alone, so the result
+does not depend on the order in which rows arrive, and no watermark is needed
+that could drop an on-time row behind a later day.  Each micro-batch adds its
+sums per store and day to a table of deltas; Spark keeps no state between
+batches besides the source's position.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from salesvec.operators.reports import on_time
-from salesvec.sources.keyed_table import KeyedTable
+from salesvec.sources.delta_table import SummedTable
 
 DAILY_SCHEMA = T.StructType(
     [
@@ -28,29 +28,16 @@ DAILY_SCHEMA = T.StructType(
 )
 
 
-def daily_table(spark: SparkSession, root: str) -> KeyedTable:
-    return KeyedTable(spark, root, DAILY_SCHEMA, ["store_id", "purchase_date"])
+def daily_table(spark: SparkSession, root: str) -> SummedTable:
+    return SummedTable(spark, root, DAILY_SCHEMA, ["store_id", "purchase_date"])
 
 
 def start(
-    transactions: DataFrame, daily: KeyedTable, checkpoint: str, lateness_days: int = 3, available_now: bool = True
+    transactions: DataFrame, daily: SummedTable, checkpoint: str, lateness_days: int = 3, available_now: bool = True
 ) -> StreamingQuery:
     rows = transactions.where(
         F.col("store_id").isNotNull() & F.col("purchase_date").isNotNull() & on_time(lateness_days)
-    ).withColumn("event_day", F.to_timestamp(F.col("purchase_date")))
-    running = (
-        rows.withWatermark("event_day", f"{lateness_days} days")
-        .groupBy("store_id", "event_day")
-        .agg(
-            F.first("purchase_date").alias("purchase_date"),
-            F.sum("total_value").alias("total_sales"),
-            F.count(F.lit(1)).alias("transactions"),
-        )
-    )
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        daily.merge(batch.select(*[batch[f.name].cast(f.dataType) for f in DAILY_SCHEMA.fields]), batch_id)
-
-    writer = running.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(apply)
+    ).select("store_id", "purchase_date", F.col("total_value").alias("total_sales"), F.lit(1).cast("long").alias("transactions"))
+    writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(daily.add)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

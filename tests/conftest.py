@@ -1,13 +1,8 @@
 import os
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-from salesvec.sources import schemas
-
-DATA_DIR = os.environ["TEST_DATA_DIR"]
-
 # Python workers import test helpers (sinks, embedders) by module name.
 _HERE = os.path.dirname(os.path.abspath(__file__))
 _ROOT = os.path.dirname(_HERE)
@@ -16,10 +11,6 @@ os.environ["PYTHONPATH"] = os.pathsep.join(
 )
 
 
-def data_dir(name: str) -> str:
-    return os.path.join(DATA_DIR, name)
-
-
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     checkpoints = tmp_path_factory.mktemp("checkpoints")
@@ -35,14 +26,3 @@ def spark(tmp_path_factory):
     )
     session.sparkContext.setLogLevel("ERROR")
     yield session
-
-
-def duck(folder: str) -> duckdb.DuckDBPyConnection:
-    """DuckDB with every input table of ``folder`` as a view under its own name."""
-    con = duckdb.connect()
-    con.sql("SET TimeZone = 'UTC'")
-    for name in schemas.TABLES:
-        path = os.path.join(folder, f"{name}.parquet")
-        if os.path.exists(path):
-            con.sql(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con

@@ -5,11 +5,10 @@ import re
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from conftest import data_dir
+from sales_folders import data_dir
 from salesvec.operators.ordering import with_position
 from salesvec.operators.records import spread_before_widening
 from salesvec.plans import jobs
-from salesvec.session import spread_small_input
 from salesvec.sources.tables import SalesTables
 
 
@@ -75,11 +74,6 @@ def test_numeric_job_repartitions_narrow_rows_before_padding(spark):
     assert plan.index(" AS values#") < exchange < plan.index("HashAggregate")
 
 
-def test_small_inputs_are_spread_and_large_ones_kept(spark):
-    cores = spark.sparkContext.defaultParallelism
-    one = spark.range(100).coalesce(1)
-    assert spread_small_input(one).rdd.getNumPartitions() == cores
-    many = spark.range(100).repartition(cores + 3)
-    assert spread_small_input(many) is many
-    wanted = min(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * cores)
-    assert spread_before_widening(one).rdd.getNumPartitions() == wanted
+def test_rows_are_spread_over_the_shuffle_partitions(spark):
+    wanted = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert spread_before_widening(spark.range(100).coalesce(1)).rdd.getNumPartitions() == wanted

@@ -1,6 +1,6 @@
 """Approximate counts stay within their error bounds; refresh laws hold on the test tables."""
 
-from conftest import data_dir
+from sales_folders import data_dir
 from salesvec.plans import queries
 
 

@@ -107,3 +107,12 @@ def test_import_records_keeps_namespaces_apart(spark, table):
     table.import_records(stored)
     assert table.namespaces() == ["2024", "x"]
     assert content(table, ["2024"]) == [("2024", "1", 2.0)]
+
+
+def test_import_keeps_the_empty_namespace(spark, tmp_path):
+    t = VectorTable(spark, str(tmp_path / "imported"))
+    t.ensure(dimension=4)
+    when = dt.datetime(2025, 1, 1)
+    stored = [(ns, "1", [1.0] * 4, "{}", when) for ns in ("", "a b", "__HIVE_DEFAULT_PARTITION__")]
+    t.import_records(spark.createDataFrame(stored, "namespace string, id string, values array<double>, metadata string, written_at timestamp"))
+    assert {ns for ns, _, _ in content(t)} == {"", "a b", "__HIVE_DEFAULT_PARTITION__"}
