@@ -21,6 +21,9 @@ FRAGMENTS = 8
 COMMON = 100_000
 # N-grams whose repeats are counted together before they leave a task.
 COUNTED = 2_000_000
+# Bits of the filter that picks the documents to compare (8 MB): fewer bits than ids let more documents through.
+FILTER_BITS = 1 << 26
+FILTER_BLOCK = 1 << 15  # bits that ``bitmap_construct_agg`` sets in one value
 
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -49,8 +52,35 @@ def _set_id(grams: np.ndarray) -> bytes | None:
     return xxhash.xxh3_128_digest(grams.tobytes())[:12] if len(grams) else None
 
 
+def bitmap(grams: np.ndarray) -> bytes:
+    """A bit for each n-gram, by hash, among two to four times as many."""
+    size = max(64, 2 << len(grams).bit_length())
+    bits = np.zeros(size, bool)
+    bits[grams & (size - 1)] = True
+    return np.packbits(bits, bitorder="little").tobytes()
+
+
+def most_shared(a: bytes, a_size: int, b: bytes, b_size: int) -> int:
+    """How many n-grams two sets can share at most, by their bitmaps and sizes.
+
+    Each bit that only one set has stands for at least one n-gram that the
+    other lacks.
+    """
+
+    def folded(bitmap: bytes) -> int:
+        bits, width = int.from_bytes(bitmap, "little"), len(bitmap)
+        while width > min(len(a), len(b)):
+            width //= 2
+            bits = (bits >> 8 * width) | (bits & ((1 << 8 * width) - 1))
+        return bits
+
+    x, y = folded(a), folded(b)
+    return (x & y).bit_count() + min(a_size - x.bit_count(), b_size - y.bit_count())
+
+
 def _summaries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Per document the size and id of its set; on some rows also the n-grams repeated in this task, with counts."""
+    """Per document its set's size, id and bitmap; on some rows the n-grams repeated in this task, with counts."""
+    columns = ["doc_id", "n", "set_id", "bits", "grams", "counts"]
     sets: dict[bytes, np.ndarray] = {}
     held = 0
 
@@ -66,14 +96,14 @@ def _summaries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if key is not None and key not in sets:
                 sets[key] = grams
                 held += len(grams)
-            rows.append((doc_id, len(grams), key, None, None))
+            rows.append((doc_id, len(grams), key, bitmap(grams), None, None))
             if held > COUNTED:
-                rows.append((None, -1, None, *repeats()))
+                rows.append((None, -1, None, None, *repeats()))
                 sets, held = {}, 0
-        yield pd.DataFrame(rows, columns=["doc_id", "n", "set_id", "grams", "counts"]).astype({"doc_id": "Int64"})
+        yield pd.DataFrame(rows, columns=columns).astype({"doc_id": "Int64"})
     if sets:
-        last = [(None, -1, None, *repeats())]
-        yield pd.DataFrame(last, columns=["doc_id", "n", "set_id", "grams", "counts"]).astype({"doc_id": "Int64"})
+        last = [(None, -1, None, None, *repeats())]
+        yield pd.DataFrame(last, columns=columns).astype({"doc_id": "Int64"})
 
 
 def _common_grams(summaries: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -132,11 +162,9 @@ def _fragments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     bounds = np.array([(i << 64) // FRAGMENTS - (1 << 63) for i in range(1, FRAGMENTS)], np.int64)
     for batch in batches:
         rows = []
-        for key, content in zip(batch["set_id"], batch["text"]):
-            grams = shingles(content)
-            if _set_id(grams) == key:
-                parts = np.split(grams, np.searchsorted(grams, bounds))
-                rows.extend((key, i, len(grams), part) for i, part in enumerate(parts))
+        for grams in map(shingles, batch["text"]):
+            parts = np.split(grams, np.searchsorted(grams, bounds))
+            rows.extend((_set_id(grams), i, len(grams), part) for i, part in enumerate(parts))
         yield pd.DataFrame(rows, columns=["set_id", "fragment", "n", "grams"])
 
 
@@ -146,33 +174,65 @@ def _may_link(a: str, b: str, percent: int) -> Column:
     return (100 + percent) * left >= percent * (F.col(f"{a}.n") + F.col(f"{b}.n"))
 
 
+def _close_pairs(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` of sets whose bitmaps leave room for a link, with the ids of their documents."""
+
+    @F.pandas_udf("long")
+    def bound(a: pd.Series, a_n: pd.Series, b: pd.Series, b_n: pd.Series) -> pd.Series:
+        return pd.Series(list(map(most_shared, a, a_n, b, b_n)), dtype="int64")
+
+    def side(name: str) -> DataFrame:
+        return classes.select(
+            F.col("set_id").alias(name), *[F.col(c).alias(f"{name}_{c}") for c in ("id", "n", "bits")]
+        )
+
+    both = pairs.join(side("a"), "a").join(side("b"), "b").withColumn("bound", bound("a_bits", "a_n", "b_bits", "b_n"))
+    return both.where((100 + percent) * F.col("bound") >= percent * (F.col("a_n") + F.col("b_n"))).select("a", "b", "a_id", "b_id")
+
+
+def _with_ids(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``texts`` whose ``doc_id`` is in ``ids``, and a few more.
+
+    A bitmap of the hashed ids, of the same size for any number of them, goes
+    to all tasks, so texts are picked where they lie.
+    """
+
+    def placed(doc_id: Column) -> list[Column]:
+        place = F.pmod(F.xxhash64(doc_id.cast("long")), F.lit(FILTER_BITS))
+        return [F.floor(place / FILTER_BLOCK).alias("block"), (place % FILTER_BLOCK).alias("bit")]
+
+    blocks = ids.select(*placed(F.col("id"))).groupBy("block").agg(F.bitmap_construct_agg("bit").alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", F.floor(F.col("bit") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = texts.select("*", *placed(F.col("doc_id"))).join(F.broadcast(blocks), "block")
+    return found.where(F.getbit(byte, (F.col("bit") % 8).cast("int")) == 1).select(texts.columns)
+
+
 def _linked(pairs: DataFrame, texts: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """The links (``a`` and ``b``, ids of documents) among ``pairs`` of sets.
 
     The overlap is counted for each fragment of the n-gram order by itself and
-    summed up for each pair.  Only the sets that occur in a pair are made, from
-    the text of the class's first document.
+    summed up for each pair.  Only the sets of pairs that are still open after
+    a look at their bitmaps are made, from the text of the class's first document.
     """
-    needed = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct().join(classes, "set_id")
-    held = texts.join(needed, texts["doc_id"] == needed["id"]).select("set_id", "text")
-    sets = held.mapInPandas(_fragments, "set_id binary, fragment int, n int, grams array<long>")
+    close = staged(_close_pairs(pairs, classes, percent), "close-pairs")
+    compared = _with_ids(texts, close.select(F.col("a_id").alias("id")).union(close.select("b_id")))
+    sets = staged(
+        compared.select("text").mapInPandas(_fragments, "set_id binary, fragment int, n int, grams array<long>"), "compared-sets"
+    )
 
     def side(name: str) -> DataFrame:
         return sets.select(
             F.col("set_id").alias(name), "fragment", F.col("grams").alias(f"{name}_grams"), F.col("n").alias(f"{name}_n")
         )
 
-    cut = pairs.withColumn("fragment", F.explode(F.sequence(F.lit(0), F.lit(FRAGMENTS - 1))))
+    cut = close.withColumn("fragment", F.explode(F.sequence(F.lit(0), F.lit(FRAGMENTS - 1))))
     both = cut.join(side("a"), ["a", "fragment"]).join(side("b"), ["b", "fragment"])
-    partial = both.select(
-        "a", "b", "fragment", (F.col("a_n") + F.col("b_n")).alias("n"), F.size(F.array_intersect("a_grams", "b_grams")).alias("shared")
-    )
+    pair = ["a", "b", "a_id", "b_id", (F.col("a_n") + F.col("b_n")).alias("n")]
+    partial = both.select(*pair, "fragment", F.size(F.array_intersect("a_grams", "b_grams")).alias("shared"))
     # Rows that repeat a document repeat its fragments, too.
-    overlap = partial.distinct().groupBy("a", "b", "n").agg(F.sum("shared").alias("shared"))
+    overlap = partial.distinct().groupBy("a", "b", "a_id", "b_id", "n").agg(F.sum("shared").alias("shared"))
     links = overlap.where((100 + percent) * F.col("shared") >= percent * F.col("n"))
-    named = lambda name: classes.select(F.col("set_id").alias(name), F.col("id").alias(f"{name}_id"))
-    named_links = links.join(named("a"), "a").join(named("b"), "b")
-    return staged(named_links.select(F.col("a_id").alias("a"), F.col("b_id").alias("b")), "links")
+    return staged(links.select(F.col("a_id").alias("a"), F.col("b_id").alias("b")), "links")
 
 
 def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
@@ -196,12 +256,13 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     summaries = staged(
         texts.select(F.col("doc_id").cast("long"), "text").mapInPandas(
-            _summaries, "doc_id long, n int, set_id binary, grams array<long>, counts array<long>"
+            _summaries, "doc_id long, n int, set_id binary, bits binary, grams array<long>, counts array<long>"
         ),
         "shingle-sets",
     )
     documents = summaries.where("n >= 0").select("doc_id", "n", "set_id")
-    classes = documents.where("set_id is not null and doc_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("id"))
+    sets = summaries.where("set_id is not null and doc_id is not null").groupBy("set_id")
+    classes = staged(sets.agg(F.min("doc_id").alias("id"), F.first("n").alias("n"), F.first("bits").alias("bits")), "set-classes")
 
     # N-grams that only one set has among its first ones go; common ones are known to be shared.
     index = _prefixes(texts, _common_grams(summaries), percent).select(
@@ -220,7 +281,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     pairs = staged(_ordered(pairs), "set-pairs")
     links = _linked(pairs, texts, classes, percent)
     reached = connected_components(links)
-    owner = classes.join(reached, "id", "left").select("set_id", F.coalesce("component", "id").alias("component"))
+    owner = classes.select("set_id", "id").join(reached, "id", "left").select("set_id", F.coalesce("component", "id").alias("component"))
     placed = staged(shared.join(owner, "set_id"), "placed-ngrams")
     divided = placed.groupBy("gram").agg(
         F.min("component").alias("low"), F.max("component").alias("high"), F.min(F.struct("place", "set_id", "component")).alias("f")
@@ -234,7 +295,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     if not rest.isEmpty():
         components = connected_components(links.union(_linked(rest, texts, classes, percent)))
 
-    groups = classes.join(components, "id", "left").select("set_id", F.coalesce("component", "id").alias("component_id"))
+    groups = classes.select("set_id", "id").join(components, "id", "left").select("set_id", F.coalesce("component", "id").alias("component_id"))
     return documents.join(groups, "set_id", "left").select(
         "doc_id",
         F.col("n").cast("long").alias("n_shingles"),
