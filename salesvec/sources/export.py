@@ -18,6 +18,7 @@ Batched export
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Callable, Iterator
 
@@ -51,7 +52,9 @@ def export_folder(stored: DataFrame, out_root: str, max_lines: int = 100) -> tup
     Each line has ``id``, ``values`` (non-finite elements as null) and
     ``metadata`` (the parsed JSON object, or the raw text when it does not
     parse).  Returns the published folder and one row per written file:
-    ``namespace, file, lines``.
+    ``namespace, file, lines``.  Rows are written by the tasks that read them,
+    so a large namespace spreads over many.  Rows without a namespace share
+    the folder of the empty one, and are listed under it.
     """
     spark = stored.sparkSession
     folder = f"{out_root.rstrip('/')}/export-{uuid.uuid4().hex}"
@@ -59,22 +62,19 @@ def export_folder(stored: DataFrame, out_root: str, max_lines: int = 100) -> tup
     meta = F.coalesce(F.try_parse_json("metadata"), F.col("metadata").cast("variant"))
     rows = stored.select("namespace", "id", clean.alias("values"), meta.alias("metadata"))
     (
-        rows.repartition("namespace")
-        .write.option("maxRecordsPerFile", max_lines)
+        rows.write.option("maxRecordsPerFile", max_lines)
         .option("ignoreNullFields", "false")
         .partitionBy("namespace")
         .json(folder)
     )
     _publish(spark, out_root, folder)
-    written = spark.read.text(folder).select(F.col("_metadata.file_path").alias("path"))
-    files = written.groupBy("path").agg(F.count(F.lit(1)).cast("int").alias("lines"))
-    name = F.element_at(F.split("path", "/"), -1)
-    ns_dir = F.element_at(F.split("path", "/"), -2)
-    listing = files.select(
-        F.url_decode(F.regexp_replace(ns_dir, "^namespace=", "")).alias("namespace"),
-        F.concat_ws("/", ns_dir, name).alias("file"),
-        "lines",
+    written = spark.read.schema("value string, namespace string").text(folder)
+    files = written.groupBy(F.coalesce("namespace", F.lit("")).alias("namespace"), F.col("_metadata.file_path").alias("path")).agg(
+        F.count(F.lit(1)).cast("int").alias("lines")
     )
+    # The path is a URI, in which a plus stands for itself.
+    file = F.url_decode(F.replace(F.substring_index("path", "/", -2), F.lit("+"), F.lit("%2B")))
+    listing = files.select("namespace", file.alias("file"), "lines")
     return folder, listing
 
 
@@ -108,12 +108,14 @@ Sink = Callable[[str, str, pd.DataFrame], None]
 class JsonLinesSink:
     """Writes each batch to ``<root>/<batch_id>.jsonl``; rewriting a batch id replaces its file.
 
+    ``root`` is a full URI or a path that all executors share.
+
     With ``dimension`` set it refuses, like a vector index, a batch holding a
     vector of another length or with a non-finite element.
     """
 
     def __init__(self, root: str, dimension: int | None = DIMENSION):
-        self.root = root.rstrip("/")
+        self.root = re.sub("^file:/(?!/)", "file:///", root.rstrip("/"))
         self.dimension = dimension
 
     def __call__(self, namespace: str, batch_id: str, batch: pd.DataFrame) -> None:

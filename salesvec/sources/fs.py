@@ -51,23 +51,7 @@ class FileSystem:
     def rename(self, src: str, dst: str) -> bool:
         return bool(self._fs(src).rename(self._path(src), self._path(dst)))
 
-    def replace(self, src: str, dst: str) -> None:
-        """Move ``src`` over ``dst``; atomic where the storage renames atomically.
-
-        Local and HDFS renames are atomic.  An existing ``dst`` that is a file
-        is removed first only when the storage refuses to rename over it.
-        """
-        fs = self._fs(src)
-        if not fs.rename(self._path(src), self._path(dst)):
-            fs.delete(self._path(dst), False)
-            if not fs.rename(self._path(src), self._path(dst)):
-                raise OSError(f"could not move {src} to {dst}")
-
     def list_names(self, path: str) -> list[str]:
         if not self.exists(path):
             return []
         return sorted(str(s.getPath().getName()) for s in self._fs(path).listStatus(self._path(path)))
-
-    def delete_own(self, path: str) -> None:
-        """Remove a folder this library created earlier in the same run."""
-        self._fs(path).delete(self._path(path), True)

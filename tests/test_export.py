@@ -76,3 +76,22 @@ def test_folder_export(spark, tmp_path):
     lines = [json.loads(x) for x in spark.read.text(folder).select("value").toPandas()["value"]]
     assert {json.dumps(line["metadata"]) for line in lines} >= {'{"k": 1}', '"not json"'}
     assert all(line["values"][1] is None for line in lines if line["id"] != "x")
+
+
+def test_folder_export_keeps_names_and_spreads_a_namespace(spark, tmp_path):
+    names = ["a+b", "50%", "e:f", "", "x y", "k=v"]
+    rows = [(n, f"{n}{i}", [1.0], "{}") for n in names for i in range(8)]
+    stored = spark.createDataFrame(rows, "namespace string, id string, values array<double>, metadata string")
+    folder, files = export_folder(stored.repartition(4), str(tmp_path / "out"), max_lines=100)
+    lines = {}
+    for r in files.collect():
+        lines.setdefault(r["namespace"], []).append(r["lines"])
+        assert len(open(os.path.join(folder, r["file"])).read().splitlines()) == r["lines"]
+    assert {n: sum(counts) for n, counts in lines.items()} == dict.fromkeys(names, 8)
+    assert all(len(counts) > 1 for counts in lines.values())
+
+
+def test_sink_takes_a_file_uri(spark, tmp_path):
+    sink = JsonLinesSink(f"file:{tmp_path}/sink", dimension=3)
+    export_batches(records(spark, 5), sink, str(tmp_path / "r"), namespace="n")
+    assert sent(str(tmp_path / "sink")) == 5
