@@ -1,7 +1,8 @@
 """From raw documents to shuffled training shards, stage by stage.
 
 Each stage takes ``(spark, docs, folder)``, where ``folder`` holds the tables
-``labels`` and ``benchmark``, and returns the documents that go on.
+``labels`` and ``benchmark``, and returns the documents that go on.  Columns
+beyond ``doc_id, text, source`` go on as they are, whatever their names.
 """
 
 from __future__ import annotations
@@ -24,7 +25,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     It learns from the labelled ones among all documents of the folder.
     """
     model = fit_quality_model(table(spark, folder, "documents"), table(spark, folder, "labels"))
-    return with_quality_score(docs, model).where(F.col("score") >= GOOD_FROM).select(docs.columns)
+    rows = docs.select(F.struct("*").alias("row"), "text")
+    return with_quality_score(rows, model).where(F.col("score") >= GOOD_FROM).select("row.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -42,19 +44,23 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
-    found = find_contamination(docs, table(spark, folder, "benchmark"))
-    return docs.join(found.where("n_hit > 0").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    # The whole row stands in for its id, so each row is judged where it lies, also without an id of its own.
+    rows = docs.select(F.struct("*").alias("doc_id"), "text")
+    return find_contamination(rows, table(spark, folder, "benchmark")).where("n_hit = 0").select("doc_id.*")
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take each source's share of documents, some of them several times.
 
-    A document that the budget cuts through is taken whole.
+    A document that the budget cuts through is taken whole.  Rows equal in
+    id, source and text are taken equally often.
     """
-    taken = mix_sources(docs, SOURCE_WEIGHTS).where("taken > 0")
+    # Ids may be missing or repeated, so source and text tell rows apart, too.
+    identity = F.struct("doc_id", "source", F.crc32("text").alias("text"))
+    taken = mix_sources(docs.select(identity.alias("doc_id"), "source", "text"), SOURCE_WEIGHTS).where("taken > 0")
     times = taken.groupBy("doc_id").agg(F.max(F.ceil(F.col("taken") / F.col("size"))).cast("int").alias("times"))
-    repeated = docs.join(times, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("times"))))
-    return repeated.select(docs.columns)
+    rows = docs.select(F.struct("*").alias("row"), identity.alias("doc_id")).join(times, "doc_id")
+    return rows.select("row", F.explode(F.sequence(F.lit(1), F.col("times")))).select("row.*")
 
 
 def shard(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
