@@ -118,8 +118,8 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, per_class: int = 1000,
 
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad; null rows are
     left out).  Of each text at most ``chunks`` evenly spaced chunks are used.
-    These bounds hold for training alone; scoring reads whole texts.  Raises
-    ``ValueError`` where one of the classes has no documents.
+    These bounds hold for training alone; scoring reads whole texts.  Where one
+    of the classes has no documents, the model gives every text 0.5.
     """
     by_hash = [F.xxhash64("doc_id"), F.col("doc_id")]
     known = labels.select("doc_id", "quality").dropna()
@@ -144,7 +144,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, per_class: int = 1000,
     rows.sort(key=lambda r: (r["doc_id"], r["bytes"]))
     good = np.array([r["quality"] for r in rows], dtype=float)
     if len(set(good)) < 2:
-        raise ValueError("training needs documents of both classes")
+        return QualityModel(np.zeros((WIDTH, 256, FILTERS), np.float32), np.zeros(2 * FILTERS, np.float32), 0.0)
     return train([np.frombuffer(r["bytes"], np.uint8).reshape(-1, SPAN) for r in rows], good)
 
 
