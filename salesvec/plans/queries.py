@@ -15,7 +15,7 @@ from salesvec.functions import vectors as V
 from salesvec.functions.embedding import embed_text
 from salesvec.operators import clusters, profiles, reports, search, vector_health
 from salesvec.operators.records import records_of
-from salesvec.plans import incremental, jobs, refresh
+from salesvec.plans import cleanup, incremental, jobs, refresh
 from salesvec.plans.runner import run_job
 from salesvec.session import run_dir
 from salesvec.sources import export, schemas
@@ -199,19 +199,16 @@ def vector_table_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stale_vector_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     t = _tables(spark, sf_dir)
-    stores = t.stores.select(V.record_id("store_id").alias("id"))
-    products_ = t.products.select(V.record_id("product_id").alias("id"))
-    keys = (
-        stores.select(F.lit(jobs.STORE_SEGMENTATION).alias("namespace"), "id")
-        .unionByName(stores.select(F.lit(jobs.LOGISTICS).alias("namespace"), "id"))
-        .unionByName(t.segment_criteria.select(F.lit(jobs.SEGMENT_CRITERIA).alias("namespace"), V.record_id("criteria_id").alias("id")))
-        .unionByName(products_.select(F.lit(jobs.PRODUCTS).alias("namespace"), "id"))
-        .unionByName(products_.select(F.lit("default_namespace").alias("namespace"), "id"))
-        .unionByName(t.sales_personnel.select(F.lit(jobs.SALES_REPS).alias("namespace"), V.record_id("salesrep_id").alias("id")))
-    )
-    namespaces = [jobs.STORE_SEGMENTATION, jobs.LOGISTICS, jobs.SEGMENT_CRITERIA, jobs.PRODUCTS, "default_namespace", jobs.SALES_REPS]
-    stored = t.vector_records.where(F.col("namespace").isin(namespaces))
-    return stored.join(keys, ["namespace", "id"], "left_anti").select("namespace", "id", "written_at")
+    return vector_health.stale_records(t.vector_records, cleanup.entity_keys(t), cleanup.KEYED_NAMESPACES)
+
+
+def vector_table_cleanup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The stored rows after removal of those whose entity is gone and those that no cosine index takes."""
+    t = _tables(spark, sf_dir)
+    work = run_dir(spark, "vector_table_cleanup")
+    table = _seeded_table(spark, t, work)
+    cleanup.clean_vector_table(table, cleanup.entity_keys(t), work)
+    return table.read()
 
 
 def product_vector_metadata(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -133,7 +133,7 @@ class VectorTable:
 
     # -- writing ----------------------------------------------------------------
     def import_records(self, stored: DataFrame, run_id: str | None = None) -> int:
-        """Load a table of stored rows (``VECTOR_RECORDS`` shape) as the current content.
+        """Make stored rows (``VECTOR_RECORDS`` shape) the whole content, in place of what is there.
 
         One write, partitioned by namespace; rows that share (namespace, id)
         are copies, so one of each is kept.
@@ -145,7 +145,7 @@ class VectorTable:
         rows = rows.dropDuplicates(["namespace", "id"])
         # The prefix keeps an empty name apart from a missing one.
         rows.withColumn("_ns", F.concat(F.lit("n"), "namespace")).write.partitionBy("_ns").parquet(f"{self.root}/{snap}")
-        entries = dict(manifest["namespaces"])
+        entries = {}
         for name in self.fs.list_names(f"{self.root}/{snap}"):
             if name.startswith("_ns="):
                 folder = unquote(name[4:])
