@@ -4,13 +4,15 @@ A store is touched when any of its transactions was recorded at or after
 ``since``.  Its vector is recomputed over all of its transactions (a
 semi-join on the touched store ids), so after the upsert the namespace holds
 what a full refresh would for those stores, and untouched rows keep their
-stored values.  The greatest ``recorded_at`` seen is stored as the next
-``since``.
+stored values.  The greatest ``recorded_at`` seen is kept next to the vector
+table as the next ``since``.  Times are in UTC, whatever the session's zone.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +20,6 @@ from pyspark.sql import functions as F
 from salesvec.operators.records import records_of
 from salesvec.plans import jobs
 from salesvec.plans.runner import run_job
-from salesvec.sources.fs import FileSystem
 from salesvec.sources.tables import SalesTables
 from salesvec.sources.vector_table import VectorTable
 
@@ -35,12 +36,31 @@ class TouchedTables(SalesTables):
         return self._tx if name == "transactions" else self._base.table(name)
 
 
-def refresh_logistics(spark: SparkSession, t: SalesTables, table: VectorTable, work: str, since: str) -> DataFrame:
+def _marks(table: VectorTable) -> str:
+    return f"{table.root}/_logistics_since"
+
+
+def last_since(table: VectorTable) -> str | None:
+    """The ``since`` that the latest refresh of ``table`` left for the next one."""
+    names = sorted(n for n in table.fs.list_names(_marks(table)) if n.endswith(".json"))
+    return json.loads(table.fs.read_text(f"{_marks(table)}/{names[-1]}"))["since"] if names else None
+
+
+def refresh_logistics(spark: SparkSession, t: SalesTables, table: VectorTable, work: str, since: str | None = None) -> DataFrame:
+    """Refresh stores with transactions recorded at or after ``since`` (``yyyy-mm-dd hh:mm:ss``) and return their records.
+
+    Without ``since`` it goes on from where the last refresh of ``table``
+    ended, or takes all transactions if there was none.  A refresh that finds
+    nothing new leaves the next one's ``since`` as it was.
+    """
+    since = since or last_since(table) or "0001-01-01 00:00:00"
     tx = t.transactions
-    since_ts = F.to_timestamp(F.lit(since))
-    touched = tx.where(F.col("recorded_at") >= since_ts).where(F.col("store_id").isNotNull()).select("store_id").distinct()
-    mark = tx.where(F.col("recorded_at") >= since_ts).agg(F.max("recorded_at").alias("m")).first()["m"]
+    new = tx.where(F.col("recorded_at") >= F.lit(f"{since}Z").cast("timestamp"))
+    latest = new.agg(F.unix_micros(F.max("recorded_at")).alias("micros")).first()["micros"]
+    touched = new.where(F.col("store_id").isNotNull()).select("store_id").distinct()
     result = run_job(spark, jobs.LOGISTICS, TouchedTables(t, tx.join(touched, "store_id", "left_semi")), table, work)
-    state = {"since": since, "next_since": None if mark is None else mark.isoformat()}
-    FileSystem(spark).write_text(f"{work}/state.json", json.dumps(state))
+    if latest is not None:
+        since = str(dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=latest))
+    number = len(table.fs.list_names(_marks(table)))
+    table.fs.write_text(f"{_marks(table)}/{number:08d}-{uuid.uuid4().hex}.json", json.dumps({"since": since}))
     return records_of(result.candidates)

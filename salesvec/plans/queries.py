@@ -140,22 +140,22 @@ def refresh_all_namespaces(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def refresh_resume_after_stop(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """A refresh stopped after its second namespace, then restarted with the same run id.
+    """A refresh stopped inside its third namespace, then restarted with the same run id.
 
-    The jobs run one by one, so the stop leaves two namespaces committed and
-    three not begun.
+    The jobs run one by one, so the stop leaves two namespaces committed, one
+    written but not committed, and two not begun.
     """
     t = _tables(spark, sf_dir)
     work = run_dir(spark, "refresh_resume_after_stop")
     table = _seeded_table(spark, t, work)
     run_id = "refresh-1"
 
-    def stop_after_two(namespace: str, phase: str) -> None:
-        if phase == "before" and len(table.committed_by(run_id)) == 2:
+    def stop_in_third(namespace: str, phase: str) -> None:
+        if phase == "written" and len(table.committed_by(run_id)) == 2:
             raise refresh.StopRequested(namespace)
 
     try:
-        refresh.refresh_all(spark, t, table, f"{work}/attempt-1", run_id=run_id, stop_hook=stop_after_two, concurrency=1)
+        refresh.refresh_all(spark, t, table, f"{work}/attempt-1", run_id=run_id, stop_hook=stop_in_third, concurrency=1)
     except refresh.StopRequested:
         pass
     refresh.refresh_all(spark, t, table, f"{work}/attempt-2", run_id=run_id)

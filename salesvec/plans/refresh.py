@@ -77,7 +77,7 @@ def refresh_all(
     written to ``<work>/rejects`` and ``<work>/run_counts``.
 
     ``stop_hook(namespace, phase)`` is called before and after each
-    namespace's job; raising ``StopRequested`` there interrupts the run like
+    namespace's job, and as ``written`` between its write and its commit; raising ``StopRequested`` there interrupts the run like
     a stop would: jobs already running finish and commit, no further job
     starts, and the exception is raised once they are done.
     """
@@ -97,7 +97,8 @@ def refresh_all(
                 stop_hook(ns, "before")
             result = run_job(
                 spark, JOBS[ns], tables, table, f"{work}/{ns}-{uuid.uuid4().hex[:8]}", run_id=run_id, dimension=dimension,
-                namespace=target[ns], **({"embedder": embedder} if ns in EMBEDDING_JOBS else {}),
+                namespace=target[ns], before_commit=(lambda: stop_hook(ns, "written")) if stop_hook else None,
+                **({"embedder": embedder} if ns in EMBEDDING_JOBS else {}),
             )
             if stop_hook:
                 stop_hook(ns, "after")

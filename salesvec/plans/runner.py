@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -91,6 +92,7 @@ def run_job(
     metric: str = METRIC,
     upsert: bool = True,
     namespace: str | None = None,
+    before_commit: Callable[[], None] | None = None,
     **job_args,
 ) -> JobResult:
     """Run one vector job end to end.
@@ -99,8 +101,9 @@ def run_job(
     ``metric``) before anything runs.  Candidates are staged under
     ``<work>/candidates`` and the rejects, with their reasons, written to
     ``<work>/rejects``.  Records go to ``namespace``, the job's own by default.
-    The commit keeps the counts and the path of the rejects.  A job with no records writes nothing to the vector
-    table.
+    The commit keeps the counts and the path of the rejects; ``before_commit``
+    is called when the merged rows are written, but not yet visible.  A job
+    with no records writes nothing to the vector table.
     """
     job = JOBS[job] if isinstance(job, str) else job
     if table is not None:
@@ -114,7 +117,8 @@ def run_job(
     commit = None
     if upsert and table is not None and counts.get(RECORD, 0) > 0:
         commit = table.upsert(
-            namespace, records_of(staged), run_id=run_id, details={"counts": counts, "rejects": rejects_path}
+            namespace, records_of(staged), run_id=run_id, details={"counts": counts, "rejects": rejects_path},
+            before_commit=before_commit,
         )
     result = JobResult(namespace, staged, counts, observed.rows_read(), commit, rejects_path)
     log.info(

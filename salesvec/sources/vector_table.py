@@ -22,6 +22,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -198,13 +199,16 @@ class VectorTable:
         run_id: str | None = None,
         written_at: dt.datetime | None = None,
         details: dict | None = None,
+        before_commit: Callable[[], None] | None = None,
     ) -> Commit:
         """Insert new ids and replace existing ones in ``namespace``; delete nothing.
 
         A narrow id-only job counts the accepted incoming rows; when there
         are none the table is left unchanged.  Otherwise one Spark job writes
         the merged namespace to a new snapshot and one manifest commit
-        switches to it.  ``details`` are kept with the commit.  Callers should pass staged or persisted records, as
+        switches to it.  ``details`` are kept with the commit.
+        ``before_commit`` is called between the two; if it raises, readers go
+        on seeing the table as it was.  Callers should pass staged records, as
         both jobs read them.
         """
         manifest = self.ensure(self.dimension, self._require()["metric"])
@@ -215,6 +219,8 @@ class VectorTable:
         kept = stored.join(incoming.select("id"), "id", "left_anti")
         snap = f"snapshots/{uuid.uuid4().hex}"
         kept.unionByName(incoming).write.parquet(f"{self.root}/{snap}")
+        if before_commit:
+            before_commit()
         based_on = manifest["namespaces"].get(namespace)
         new_version = self._commit_namespace(namespace, {"path": snap, "run_id": run_id, "details": details or {}}, based_on)
         return Commit(namespace, new_version, snap, rows_in)

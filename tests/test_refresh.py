@@ -33,7 +33,7 @@ def test_restart_finishes_only_what_was_left_and_reports_all(spark, tmp_path):
     stopped, whole = (VectorTable(spark, str(tmp_path / name)) for name in ("stopped", "whole"))
 
     def stop(namespace, phase):
-        if phase == "before" and len(stopped.committed_by("run")) == 2:
+        if phase == "written" and len(stopped.committed_by("run")) == 2:
             raise refresh.StopRequested(namespace)
 
     with pytest.raises(refresh.StopRequested):
