@@ -20,8 +20,8 @@ FORMATS = {
     "hex": (HEX, lambda s: F.length(s) >= 16),
 }
 
-# Runs of the characters that encodings use, long enough to test.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{20,}+"
+# Runs of the characters that encodings use, long enough to test.  They may follow a name and "=".
+CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+"
 LOWER, UPPER, DIGITS = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
 # The first encoding whose characters cover the whole run is taken.
 ENCODINGS = [
