@@ -116,6 +116,13 @@ def randomness_limits(docs: DataFrame, false_share: float) -> list[tuple[int, fl
     ordinary text follows from those with very low p values.  In each band the
     limit is the lowest above which the ordinary text expected is at most
     ``false_share`` of the candidates; a band without such a limit is left out.
+
+    With fewer long words than it takes to see so small a share, the p values
+    of the candidates decide by themselves: all count but those that are too
+    low for random characters, by the Benjamini-Hochberg procedure at level
+    ``false_share``.  That finds a single key in a single text, but doesn't
+    bound the false finds.
+
     The result has one pair per band of length, at most 62.
     """
     found = F.explode(F.transform(found_spans(F.col("text"), CANDIDATE), lambda s: s["found"]))
@@ -137,6 +144,12 @@ def randomness_limits(docs: DataFrame, false_share: float) -> list[tuple[int, fl
             if r["word"] and r["band"] <= band
         ]
         tested = [(r["step"] / STEPS, r["count"]) for r in counted if not r["word"] and r["band"] == band]
+        if false_share * (1 + sum(n for _, n in words)) < 1:
+            total = sum(n for _, n in tested)
+            rejected = lambda limit: sum(n for p, n in tested if p < limit) / total
+            steps = [step / STEPS for step in range(1, STEPS)]
+            limits.append((band, max(x for x in steps if x <= max(CLEARLY_ORDINARY, false_share * rejected(x)))))
+            continue
         share = lambda ok: (1 + sum(n for p, n in words if ok(p))) / (1 + sum(n for _, n in words))
         low = 1 + sum(n for p, n in tested if p < CLEARLY_ORDINARY)
         ordinary = min(sum(n for _, n in tested), low / share(lambda p: p < CLEARLY_ORDINARY))
@@ -154,7 +167,7 @@ def secret_spans(docs: DataFrame, false_share: float = 0.05) -> DataFrame:
     Kinds ``assign``, ``access`` and ``hex`` are known formats.  Kind
     ``random`` are further runs of encoding characters that pass for random,
     by limits that hold the share of false finds to ``false_share`` at every
-    length (see ``randomness_limits``).  Those that overlap a known format are
+    length if there are enough long words to tell (see ``randomness_limits``).  Those that overlap a known format are
     not repeated.  Spans sort by start, then kind as listed here.
 
     All other columns stay.  A null text counts as empty and has no secrets.
