@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,8 +17,15 @@ IPV4 = rf"(?<![0-9.])(?:{OCTET}\.){{3}}{OCTET}(?![0-9]|\.[0-9])"
 PHONE = r"(?<![0-9A-Za-z+])\+[0-9]{1,3}[ .-]?(?:\([0-9]{2,4}\)|[0-9]{2,4})(?:[ .-]?[0-9]{2,4}){2,4}(?![0-9])"
 ISO_DATE = r"(?<![0-9A-Za-z-])(?:19|20)[0-9]{2}-[01][0-9]-[0-3][0-9](?![0-9A-Za-z-])"
 DAY_FIRST_DATE = r"(?<![0-9A-Za-z/.])[0-3][0-9]/[01][0-9]/(?:19|20)[0-9]{2}(?![0-9A-Za-z/])"
-CARD = r"(?<![0-9A-Za-z])[0-9](?:[ -]?[0-9]){12,18}(?![0-9A-Za-z])"
-PERSONAL = "|".join([EMAIL, IPV4, ISO_DATE, DAY_FIRST_DATE, PHONE, CARD])
+OTHERS = "|".join([EMAIL, IPV4, ISO_DATE, DAY_FIRST_DATE, PHONE])
+# Neighbouring numbers of 13 digits or more in all, up to the next value of another kind.  Cards are looked for inside.
+NUMBERS = rf"(?<![0-9A-Za-z])(?=[0-9](?:[ -]?[0-9]){{12}})[0-9]++(?![A-Za-z])(?:[ -](?!{OTHERS})[0-9]++(?![A-Za-z]))*+"
+PERSONAL = f"{OTHERS}|{NUMBERS}"
+
+# Most cards have 16 digits and start with 2 to 6, or 15 and start with 34 or 37.
+USUAL_CARD = r"^(?:[2-6][0-9]{15}|3[47][0-9]{13})$"
+# Cards of other lengths are told from lists of numbers by their groups of four digits or more.
+CARD_GROUPS = r"^[0-9]{4,}(?:[ -][0-9]{4,})*(?:[ -][0-9]+)?$"
 
 # Dates from 1900-01-01 on are numbered; 256 x 256 days reach to 2079-06-05.
 FIRST_DAY = "1900-01-01"
@@ -87,12 +96,41 @@ def _refilled(shape: Column, digits: Column) -> Column:
     )
 
 
+def _digits(value: Column) -> Column:
+    return F.regexp_replace(value, "[^0-9]", "")
+
+
 def _card(key: str, value: Column) -> Column:
-    digits = F.regexp_replace(value, "[^0-9]", "")
+    digits = _digits(value)
     payload = permuted_characters(key, "card", digits.substr(F.lit(1), F.length(digits) - 1))
     check = (10 - _luhn_sum(payload, 0) % 10) % 10
-    valid = _luhn_sum(digits, 1) % 10 == 0
-    return F.when(valid, _refilled(value, F.concat(payload, check.cast("string")))).otherwise(value)
+    return _refilled(value, F.concat(payload, check.cast("string")))
+
+
+def _cards(key: str, numbers: Column) -> Column:
+    """``numbers`` with the cards among them replaced.
+
+    A card is one or more whole numbers in a row, 13 to 19 digits that pass
+    the Luhn check.  Where several overlap, those of the usual lengths go
+    first, then the longest.
+    """
+
+    def changed(text: Column, is_card: Callable[[Column], Column], keep: Callable[[Column], Column]) -> Column:
+        rows = [
+            F.regexp_extract_all(text, F.lit(rf"(?<![0-9])(?=([0-9](?:[ -]?[0-9]){{{size - 1}}})(?![0-9]))"), F.lit(1))
+            for size in range(19, 12, -1)
+        ]
+        cards = F.filter(F.concat(*rows), lambda c: is_card(c) & (_luhn_sum(_digits(c), 1) % 10 == 0))
+        pattern = lambda found: F.concat(F.lit("(?<![0-9])(?:"), F.array_join(found, "|"), F.lit(")(?![0-9])"))
+        replace = lambda found: F.when(
+            F.size(found) > 0, replaced(text, pattern(found), lambda c: _card(key, c), keep)
+        ).otherwise(keep(text))
+        return F.transform(F.array(cards), replace)[0]
+
+    def unusual(text: Column) -> Column:
+        return changed(text, lambda c: c.rlike(CARD_GROUPS) | (c == numbers), lambda rest: rest)
+
+    return changed(numbers, lambda c: _digits(c).rlike(USUAL_CARD), unusual)
 
 
 def _phone(key: str, value: Column) -> Column:
@@ -133,7 +171,7 @@ def pseudonym(key: str, value: Column) -> Column:
         .when(value.rlike(rf"^{ISO_DATE}$"), _date(key, value, "yyyy-MM-dd"))
         .when(value.rlike(rf"^{DAY_FIRST_DATE}$"), _date(key, value, "dd/MM/yyyy"))
         .when(value.startswith("+"), _phone(key, value))
-        .otherwise(_card(key, value))
+        .otherwise(_cards(key, value))
     )
 
 

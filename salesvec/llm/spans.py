@@ -30,10 +30,15 @@ def found_spans(text: Column, pattern: str) -> Column:
     ).otherwise(nothing)
 
 
-def replaced(text: Column, pattern: str, change: Callable[[Column], Column]) -> Column:
-    """``text`` with each match of ``pattern`` put through ``change``."""
-    matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+def replaced(
+    text: Column, pattern: str | Column, change: Callable[[Column], Column], keep: Callable[[Column], Column] = lambda gap: gap
+) -> Column:
+    """``text`` with each match of ``pattern`` put through ``change``, and what lies between through ``keep``."""
+    pattern = F.lit(pattern)
+    matches = F.regexp_extract_all(text, pattern, F.lit(0))
     pieces = F.zip_with(
-        F.split(text, pattern, -1), F.transform(matches, change), lambda gap, new: F.concat(gap, F.coalesce(new, F.lit("")))
+        F.split(text, pattern, -1),
+        F.transform(matches, change),
+        lambda gap, new: F.concat(keep(gap), F.coalesce(new, F.lit(""))),
     )
-    return F.when(text.rlike(pattern), F.concat_ws("", pieces)).otherwise(text)
+    return F.when(F.rlike(text, pattern), F.concat_ws("", pieces)).otherwise(keep(text))
