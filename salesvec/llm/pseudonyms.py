@@ -27,6 +27,9 @@ USUAL_CARD = r"^(?:[2-6][0-9]{15}|3[47][0-9]{13})$"
 # Cards of other lengths are told from lists of numbers by their groups of four digits or more.
 CARD_GROUPS = r"^[0-9]{4,}(?:[ -][0-9]{4,})*(?:[ -][0-9]+)?$"
 
+# Country codes have one, two or three digits; none starts another.
+COUNTRY = r"^(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})"
+
 # Dates from 1900-01-01 on are numbered; 256 x 256 days reach to 2079-06-05.
 FIRST_DAY = "1900-01-01"
 DAY_ROOT = 256
@@ -134,9 +137,10 @@ def _cards(key: str, numbers: Column) -> Column:
 
 
 def _phone(key: str, value: Column) -> Column:
-    country = F.regexp_extract(value, r"^\+[0-9]{1,3}(?=[ .(-])", 0)
-    rest = value.substr(F.length(country) + 1, F.length(value))
-    return F.concat(country, _refilled(rest, permuted_characters(key, "phone", F.regexp_replace(rest, "[^0-9]", ""))))
+    digits = _digits(value)
+    country = F.regexp_extract(digits, COUNTRY, 0)
+    number = digits.substr(F.length(country) + 1, F.length(digits))
+    return _refilled(value, F.concat(country, permuted_characters(key, "phone", number)))
 
 
 def _ipv4(key: str, value: Column) -> Column:
