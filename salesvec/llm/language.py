@@ -14,6 +14,8 @@ LONGEST = 3
 RANKS = 300
 UNDETERMINED = "und"
 CODE_BITS = 21  # of a Unicode code point
+# Stands for all that isn't a letter.  Above 0, so that " a" and "a" are different numbers, and below every letter.
+BLANK = 1
 # Texts are split at this many letters for counting, which bounds memory.
 PART = 1 << 20
 
@@ -23,9 +25,9 @@ _IS_LETTER = np.array([chr(c).isalpha() for c in range(0x110000)])
 def _grams(text: str) -> tuple[np.ndarray, np.ndarray]:
     """The distinct letter sequences of ``text`` as sorted integers, and how often each occurs."""
     codes = np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
-    codes = np.where(_IS_LETTER[codes], codes, 0)
-    codes = np.concatenate([[0], codes, [0]])
-    codes = codes[np.concatenate([[True], (codes[1:] != 0) | (codes[:-1] != 0)])]
+    codes = np.where(_IS_LETTER[codes], codes, BLANK)
+    codes = np.concatenate([[BLANK], codes, [BLANK]])
+    codes = codes[np.concatenate([[True], (codes[1:] != BLANK) | (codes[:-1] != BLANK)])]
     found, counts = [], []
     for start in range(0, len(codes), PART):
         part = codes[start : start + PART + LONGEST - 1]
@@ -36,11 +38,11 @@ def _grams(text: str) -> tuple[np.ndarray, np.ndarray]:
             values, times = np.unique(grams, return_counts=True)
             found.append(values)
             counts.append(times)
-    if len(codes) > PART:
-        values, inverse = np.unique(np.concatenate(found), return_inverse=True)
-        return values[values > 0], np.bincount(inverse, np.concatenate(counts)).astype(np.int64)[values > 0]
     values, times = np.concatenate(found), np.concatenate(counts)
-    return values[values > 0], times[values > 0]
+    if len(codes) > PART:
+        values, inverse = np.unique(values, return_inverse=True)
+        times = np.bincount(inverse, times).astype(np.int64)
+    return values[values > BLANK], times[values > BLANK]
 
 
 def ranked_grams(text: str) -> np.ndarray:
