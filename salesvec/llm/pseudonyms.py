@@ -191,7 +191,8 @@ def pseudonymised(docs: DataFrame, key: str) -> DataFrame:
     Without the key the values can't be had back.
 
     Everything else in the text stays as it is, as do all other columns; a
-    null text stays null.
+    null text stays null.  In lists of numbers, though, some neighbours pass
+    the Luhn check by chance and are replaced like cards.
     """
     text = F.col("text")
     changed = replaced(text, PERSONAL, lambda value: pseudonym(key, value))
