@@ -12,15 +12,24 @@ from salesvec.llm.language import fit_language_profiles, with_language
 from salesvec.llm.mixing import mix_sources
 from salesvec.llm.pseudonyms import pseudonymised
 from salesvec.llm.quality import fit_quality_model, with_quality_score
+from salesvec.llm.ranked_search import search
 from salesvec.llm.secrets import secret_spans
 from salesvec.llm.sharding import shard_rows
 from salesvec.llm.shingle_join import near_duplicate_groups
 from salesvec.llm.token_counts import with_token_counts
+from salesvec.llm.url_filter import judge_urls
 
 SHARDS = 24
 SOURCE_WEIGHTS = [5, 2, 1]
 GOOD_FROM = 0.3
 TOKEN_LIMIT = 4096
+URL_ENTRIES = [
+    ("com/", "allow"),
+    ("example.com/en/", "block"),
+    ("www.example.com/en/", "allow"),
+    ("net/es/", "block"),
+    ("net/fr/", "block"),
+]
 
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -111,3 +120,14 @@ def document_token_counts(spark: SparkSession, sf_dir: str, tokenizer_file: str
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The group of near-identical documents that each document is in."""
     return near_duplicate_groups(table(spark, sf_dir, "documents"))
+
+
+def documents_like_benchmark(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents that share the most telling words with each benchmark item."""
+    return search(table(spark, sf_dir, "documents"), table(spark, sf_dir, "benchmark"), k=10)
+
+
+def page_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether the URL of each page is allowed, and by which entry of the list."""
+    entries = spark.createDataFrame(URL_ENTRIES, "entry string, verdict string")
+    return judge_urls(table(spark, sf_dir, "pages"), entries).select("page_id", "host", "path", "rule", "verdict")
