@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from salesvec.functions import vectors as V
 from salesvec.functions.embedding import embed_text
-from salesvec.operators import clusters, profiles, reports, search, vector_health
+from salesvec.operators import clusters, neighbours, profiles, reports, search, vector_health
 from salesvec.operators.records import records_of
 from salesvec.plans import cleanup, incremental, jobs, refresh
 from salesvec.plans.runner import run_job
@@ -225,7 +225,7 @@ def _staged_records(spark: SparkSession, sf_dir: str, namespace: str, name: str)
 
 def _neighbours(spark: SparkSession, sf_dir: str, namespace: str, name: str, key: str, k: int) -> DataFrame:
     records = _staged_records(spark, sf_dir, namespace, name)
-    found = search.neighbours(records, k)
+    found = neighbours.neighbours(records, k)
     return found.select(
         F.col("qid").alias(key), F.col("cid").alias("neighbor_id"), "score", "rank"
     )
@@ -374,9 +374,9 @@ def export_failure_policy(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def approx_similar_products(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Ten near neighbours per product from a projected shortlist, with exact scores."""
+    """Ten near neighbours per product from the cells nearest to it, with exact scores."""
     records = _staged_records(spark, sf_dir, jobs.PRODUCTS, "approx_similar_products")
-    found = search.neighbours(records, 10, approx_dims=256, shortlist=64)
+    found = neighbours.approximate_neighbours(records, 10)
     return found.select(F.col("qid").alias("product_id"), F.col("cid").alias("neighbor_id"), "score", "rank")
 
 
