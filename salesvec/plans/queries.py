@@ -8,6 +8,8 @@ shared folder, and return rows read back from what they wrote.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -211,6 +213,13 @@ def vector_table_cleanup(spark: SparkSession, sf_dir: str) -> DataFrame:
     return table.read()
 
 
+def vector_version_expiry(spark: SparkSession, sf_dir: str, retention_days: int = 90) -> DataFrame:
+    """The versions that a monthly history of the stored rows makes, and which stay readable after expiry."""
+    table = VectorTable(spark, f"{run_dir(spark, 'vector_version_expiry')}/vector_table")
+    table.ensure()
+    return cleanup.expire_history(table, _tables(spark, sf_dir).vector_records, dt.timedelta(days=retention_days))
+
+
 def product_vector_metadata(spark: SparkSession, sf_dir: str) -> DataFrame:
     stored = _tables(spark, sf_dir).vector_records.where(F.col("namespace") == F.lit(jobs.PRODUCTS))
     return vector_health.product_metadata(stored)

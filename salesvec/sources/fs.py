@@ -51,6 +51,10 @@ class FileSystem:
     def rename(self, src: str, dst: str) -> bool:
         return bool(self._fs(src).rename(self._path(src), self._path(dst)))
 
+    def delete_folder(self, path: str) -> None:
+        """Delete a folder and what it holds.  Only for folders that the caller has written itself."""
+        self._fs(path).delete(self._path(path), True)
+
     def list_names(self, path: str) -> list[str]:
         if not self.exists(path):
             return []

@@ -57,7 +57,7 @@ def test_commit_based_on_a_moved_namespace_is_refused(spark, table):
     table.upsert("b", rows(spark, [("1", 2)]))  # another namespace moving on is fine
     table.upsert("a", rows(spark, [("2", 3)]))  # this namespace moving on is not
     with pytest.raises(ConcurrentCommit):
-        table._commit_namespace("a", {"path": "snapshots/none", "run_id": None}, stale)
+        table._commit_namespaces({"a": {"buckets": 1, "paths": {"0": "snapshots/none"}, "rows": 0}}, {"a": stale})
     assert content(table) == [("a", "1", 1.0), ("a", "2", 3.0), ("b", "1", 2.0)]
 
 
@@ -65,7 +65,7 @@ def test_empty_upsert_leaves_table_unchanged(spark, table):
     table.upsert("a", rows(spark, [("1", 1)]))
     version = table.manifest()["version"]
     commit = table.upsert("a", rows(spark, []))
-    assert commit.snapshot is None and table.manifest()["version"] == version
+    assert commit.rows_in == 0 and table.manifest()["version"] == version
     assert content(table) == [("a", "1", 1.0)]
 
 
@@ -116,3 +116,55 @@ def test_import_keeps_the_empty_namespace(spark, tmp_path):
     stored = [(ns, "1", [1.0] * 4, "{}", when) for ns in ("", "a b", "__HIVE_DEFAULT_PARTITION__")]
     t.import_records(spark.createDataFrame(stored, "namespace string, id string, values array<double>, metadata string, written_at timestamp"))
     assert {ns for ns, _, _ in content(t)} == {"", "a b", "__HIVE_DEFAULT_PARTITION__"}
+
+
+def test_upsert_rewrites_only_the_buckets_of_its_ids(spark, tmp_path):
+    t = VectorTable(spark, str(tmp_path / "buckets"), rows_per_bucket=10)
+    t.ensure(dimension=4)
+    t.upsert("a", rows(spark, [(str(i), i) for i in range(70)]))
+    before = t.manifest()["namespaces"]["a"]
+    assert before["buckets"] == 8 == len(before["paths"])
+    t.upsert("a", rows(spark, [("5", 500)]))
+    after = t.manifest()["namespaces"]["a"]
+    assert sum(after["paths"][b] != path for b, path in before["paths"].items()) == 1
+    assert content(t) == sorted(("a", str(i), 500.0 if i == 5 else float(i)) for i in range(70))
+
+
+def test_a_growing_namespace_gets_more_buckets(spark, tmp_path):
+    t = VectorTable(spark, str(tmp_path / "growing"), rows_per_bucket=10)
+    t.ensure(dimension=4)
+    t.upsert("a", rows(spark, [("0", 0)]))
+    for _ in range(3):  # the same rows again need no more room
+        t.upsert("a", rows(spark, [(str(i), i) for i in range(8)]))
+    assert t.manifest()["namespaces"]["a"]["buckets"] == 1
+    t.upsert("a", rows(spark, [(str(i), i) for i in range(5, 45)]))
+    assert t.manifest()["namespaces"]["a"]["buckets"] == 8
+    assert content(t) == sorted(("a", str(i), float(i)) for i in range(45))
+
+
+def test_expiry_removes_only_what_no_readable_version_uses(spark, tmp_path):
+    t = VectorTable(spark, str(tmp_path / "expiry"), rows_per_bucket=10)
+    t.ensure(dimension=4)
+    shape = "namespace string, id string, values array<double>, metadata string, written_at timestamp"
+
+    def month(number, items):
+        when = dt.datetime(2025, number, 1, tzinfo=dt.timezone.utc)
+        t.upsert_stored(spark.createDataFrame([(ns, i, [float(v)] * 4, "{}", when) for ns, i, v in items], shape), when)
+        return t.manifest()
+
+    first = month(1, [("a", str(i), i) for i in range(40)] + [("b", "1", 1)])
+    second = month(2, [("a", "3", 30)])
+    third = month(3, [("a", "4", 40), ("c", "1", 1)])
+    seen = {m["version"]: sorted(map(str, t.read(manifest=m).collect())) for m in (second, third)}
+    now = dt.datetime(2025, 3, 20, tzinfo=dt.timezone.utc)
+    readable, left = t.expire_versions(dt.timedelta(days=30), now)
+    assert [m["version"] for m in readable] == [second["version"], third["version"]] and left == []
+    assert {m["version"]: sorted(map(str, t.read(manifest=m).collect())) for m in readable} == seen
+    with pytest.raises(LookupError):
+        t.read(manifest=first)
+    gone = [p for p in first["namespaces"]["a"]["paths"].values() if not os.path.exists(os.path.join(t.root, p))]
+    assert len(gone) == 1
+    assert t.expire_versions(dt.timedelta(days=30), now) == (readable, [])
+    # Another process's table object reports what it did not write, and leaves it.
+    readable, left = VectorTable(spark, t.root).expire_versions(dt.timedelta(0), now)
+    assert len(readable) == 1 and len(left) == 1 and os.path.exists(os.path.join(t.root, left[0]))
