@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 FILTERS = 16
@@ -113,39 +113,29 @@ def train(texts: list[np.ndarray], good: np.ndarray, epochs: int = 30, batch: in
     return QualityModel(filters, head[:-1].astype(np.float32), float(head[-1]))
 
 
-def fit_quality_model(docs: DataFrame, labels: DataFrame, per_class: int = 1000, chunks: int = 8) -> QualityModel:
+def fit_quality_model(docs: DataFrame, labels: DataFrame, per_class: int = 1000, class_bytes: int = 32 << 20) -> QualityModel:
     """Train on labelled documents: at most ``per_class`` of either class, drawn by a hash of ``doc_id``.
 
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad; null rows are
-    left out).  Of each text at most ``chunks`` evenly spaced chunks are used.
-    These bounds hold for training alone; scoring reads whole texts.  Where one
-    of the classes has no documents, the model gives every text 0.5.
+    left out).  Whole texts are used; should a class come to more than
+    ``class_bytes``, the documents beyond are left out.  These bounds hold for
+    training alone.  Where one of the classes has no documents, the model gives
+    every text 0.5.
     """
     by_hash = [F.xxhash64("doc_id"), F.col("doc_id")]
     known = labels.select("doc_id", "quality").dropna()
     drawn = known.where("quality = 0").orderBy(*by_hash).limit(per_class)
     drawn = drawn.union(known.where("quality = 1").orderBy(*by_hash).limit(per_class))
 
-    @F.pandas_udf("binary")
-    def spaced_chunks(texts: pd.Series) -> pd.Series:
-        def some(content: bytes) -> bytes:
-            every = _chunks(content)
-            return every[np.unique(np.linspace(0, len(every) - 1, chunks).astype(int))].tobytes()
-
-        return texts.map(some)
-
     # The drawn labels are 2 * per_class rows at most, so they can go to every task.
-    rows = (
-        docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-        .join(F.broadcast(drawn), "doc_id")
-        .select("doc_id", "quality", spaced_chunks("text").alias("bytes"))
-        .collect()
-    )
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("bytes")).join(F.broadcast(drawn), "doc_id")
+    size = F.sum(F.octet_length("bytes")).over(Window.partitionBy("quality").orderBy(*by_hash, "bytes"))
+    rows = texts.withColumn("size", size).where(F.col("size") <= class_bytes).select("doc_id", "quality", "bytes").collect()
     rows.sort(key=lambda r: (r["doc_id"], r["bytes"]))
     good = np.array([r["quality"] for r in rows], dtype=float)
     if len(set(good)) < 2:
         return QualityModel(np.zeros((WIDTH, 256, FILTERS), np.float32), np.zeros(2 * FILTERS, np.float32), 0.0)
-    return train([np.frombuffer(r["bytes"], np.uint8).reshape(-1, SPAN) for r in rows], good)
+    return train([_chunks(bytes(r["bytes"])) for r in rows], good)
 
 
 def with_quality_score(docs: DataFrame, model: QualityModel) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,10 +33,13 @@ ENCODINGS = [
     (r"^[A-Za-z0-9]+$", UPPER + LOWER + DIGITS),
 ]
 BASE64 = UPPER + LOWER + DIGITS + "+/_-"
-# Runs of letters in one case are ordinary long words; they show what chance does.
+# Runs of letters in one case are ordinary long words, and long hexadecimal numbers a known format.
 WORD = r"^[A-Za-z]?[a-z]+$|^[A-Z]+$"
-STEPS = 200
-CLEARLY_ORDINARY = 0.01
+NOT_TESTED = WORD + "|^[0-9a-f]+$"
+# How identifiers and paths pass for random characters.  In the source code of a large library 7 % of those
+# with 20 to 23 characters have a randomness of 0.1 or more, 3 % of 0.2, 2 % of 0.3 and 0.5 % of 0.5; of
+# those with 24 to 31 characters 1.6 %, 1.0 %, 0.4 % and 0.2 %.  exp(-(A + B * randomness) * length / 20) follows this.
+ORDINARY_A, ORDINARY_B = 2.0, 6.8
 
 
 def _normal_tail(z: Column) -> Column:
@@ -102,72 +105,42 @@ def randomness(token: Column) -> Column:
     return F.transform(F.transform(one, measured), combined)[0]
 
 
-def _length_band(token: Column) -> Column:
-    """Half-octaves of length: 20 to 22, 23 to 31, 32 to 45, ..."""
-    return F.floor(F.log2(F.length(token).cast("double")) * 2).cast("int")
+def ordinary_chance(token: Column) -> Column:
+    """The chance that ordinary text of this length looks as random as ``token``."""
+    return F.exp(-(ORDINARY_A + ORDINARY_B * randomness(token)) * F.length(token) / 20)
 
 
-def randomness_limits(docs: DataFrame, false_share: float) -> list[tuple[int, float]]:
-    """``(length band, least p value)`` at which a run of characters counts as a secret.
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` worked out a single time."""
+    return F.transform(F.array(value), use)[0]
 
-    Ordinary long words of the corpus tell how often text passes for random by
-    chance.  Their p values fall with length as a power, so those of shorter
-    words are raised to the ratio of lengths.  How many of the candidates are
-    ordinary text follows from those with very low p values.  In each band the
-    limit is the lowest above which the ordinary text expected is at most
-    ``false_share`` of the candidates; a band without such a limit is left out.
 
-    With fewer long words than it takes to see so small a share, the p values
-    of the candidates decide by themselves: all count but those that are too
-    low for random characters, by the Benjamini-Hochberg procedure at level
-    ``false_share``.  That finds a single key in a single text, but doesn't
-    bound the false finds.
+def random_spans(text: Column, false_share: float) -> Column:
+    """Runs of encoding characters that are too random for ordinary text: ``(start, end, found, chance)``.
 
-    The result has one pair per band of length, at most 62.
+    The Benjamini-Hochberg procedure holds the share of ordinary runs among
+    the finds of a text to about ``false_share``.  It depends on this text
+    alone.  Short runs need a better score than long ones.
     """
-    found = F.explode(F.transform(found_spans(F.col("text"), CANDIDATE), lambda s: s["found"]))
-    runs = docs.select(found.alias("run"))
-    counted = (
-        runs.groupBy(
-            _length_band(F.col("run")).alias("band"),
-            F.floor(randomness(F.col("run")) * STEPS).cast("int").alias("step"),
-            F.col("run").rlike(WORD).alias("word"),
-        )
-        .count()
-        .collect()
-    )
-    limits = []
-    for band in sorted({r["band"] for r in counted if not r["word"]}):
-        words = [
-            (((r["step"] + 0.5) / STEPS) ** 2 ** ((band - r["band"]) / 2), r["count"])
-            for r in counted
-            if r["word"] and r["band"] <= band
-        ]
-        tested = [(r["step"] / STEPS, r["count"]) for r in counted if not r["word"] and r["band"] == band]
-        if false_share * (1 + sum(n for _, n in words)) < 1:
-            total = sum(n for _, n in tested)
-            rejected = lambda limit: sum(n for p, n in tested if p < limit) / total
-            steps = [step / STEPS for step in range(1, STEPS)]
-            limits.append((band, max(x for x in steps if x <= max(CLEARLY_ORDINARY, false_share * rejected(x)))))
-            continue
-        share = lambda ok: (1 + sum(n for p, n in words if ok(p))) / (1 + sum(n for _, n in words))
-        low = 1 + sum(n for p, n in tested if p < CLEARLY_ORDINARY)
-        ordinary = min(sum(n for _, n in tested), low / share(lambda p: p < CLEARLY_ORDINARY))
-        for limit in (step / STEPS for step in range(1, STEPS)):
-            passed = sum(n for p, n in tested if p >= limit)
-            if passed and ordinary * share(lambda p: p >= limit) <= false_share * passed:
-                limits.append((band, limit))
-                break
-    return limits
-
-
-def secret_spans(docs: DataFrame, false_share: float = 0.05) -> DataFrame:
+    runs = F.filter(found_spans(text, CANDIDATE), lambda s: ~s["found"].rlike(NOT_TESTED))
+    tested = F.transform(runs, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), ordinary_chance(s["found"]).alias("chance")))
+
+    def limit(runs: Column) -> Column:
+        in_order = F.sort_array(F.transform(runs, lambda r: r["chance"]))
+        passing = F.transform(in_order, lambda p, i: F.when(p * F.size(runs) <= false_share * (i + 1), p))
+        return F.coalesce(F.array_max(passing), F.lit(-1.0))
+
+    both = _once(tested, lambda runs: F.struct(runs.alias("runs"), limit(runs).alias("limit")))
+    return _once(both, lambda x: F.filter(x["runs"], lambda r: r["chance"] <= x["limit"]))
+
+
+def secret_spans(docs: DataFrame, false_share: float = 0.01) -> DataFrame:
     """``docs`` with ``secrets``: an array of ``(start, end, kind)`` in code points, end exclusive.
 
     Kinds ``assign``, ``access`` and ``hex`` are known formats.  Kind
-    ``random`` are further runs of encoding characters that pass for random,
-    by limits that hold the share of false finds to ``false_share`` at every
-    length if there are enough long words to tell (see ``randomness_limits``).  Those that overlap a known format are
+    ``random`` are further runs of encoding characters that look too random for
+    ordinary text (see ``random_spans``).  A text has the same spans in any
+    table.  Those that overlap a known format are
     not repeated.  Spans sort by start, then kind as listed here.
 
     All other columns stay.  A null text counts as empty and has no secrets.
@@ -184,10 +157,7 @@ def secret_spans(docs: DataFrame, false_share: float = 0.05) -> DataFrame:
         return labelled(F.filter(found_spans(text, pattern), lambda s: passes(s["found"])), kind)
 
     known = F.concat(*map(known_kind, FORMATS))
-    limits = randomness_limits(docs, false_share)
-    by_band = F.create_map(*[F.lit(x) for pair in limits or [(-1, math.inf)] for x in pair])
-    limit = lambda token: F.coalesce(F.element_at(by_band, _length_band(token)), F.lit(math.inf))
-    random = F.filter(found_spans(text, CANDIDATE), lambda s: ~s["found"].rlike(WORD) & (randomness(s["found"]) >= limit(s["found"])))
+    random = random_spans(text, false_share)
     return (
         docs.withColumn("secrets", F.struct(known.alias("known"), labelled(random, "random").alias("random")))
         .withColumn(

@@ -46,7 +46,7 @@ def shuffled_position(number: Column, rows: int, seed: int) -> Column:
     return place
 
 
-def shard_rows(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
+def shard_rows(docs: DataFrame, shards: int, seed: int = 0, keep: list[str] | None = None) -> DataFrame:
     """One row per document with its ``shard`` and its ``slot`` in that shard.
 
     Returns ``doc_id, size, text_crc32, law, shard, slot, grown_shard``.  Rows
@@ -58,12 +58,14 @@ def shard_rows(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
 
     ``size`` is the text's UTF-8 length plus 8 bytes.  A null text counts as
     empty; a null or repeated ``doc_id`` is one more row like any other, and
-    copies of a text go to shards of their own.  Other columns are ignored.
+    copies of a text go to shards of their own.  Of the other columns those named
+    in ``keep`` come last; name none like a column above.
     An empty table gives an empty result.
     """
     text = F.coalesce("text", F.lit(""))
+    keep = keep or []
     rows = staged(
-        docs.select("doc_id", F.octet_length(text).cast("long").alias("bytes"), F.crc32(text).alias("text_crc32"))
+        docs.select(*keep, "doc_id", F.octet_length(text).cast("long").alias("bytes"), F.crc32(text).alias("text_crc32"))
         .withColumn("key", F.xxhash64("doc_id", "text_crc32"))
         .withColumns({"all_rows": F.lit(0), "one": F.lit(1).cast("long")}),
         "shards",
@@ -78,4 +80,5 @@ def shard_rows(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
         (F.col("place") % shards).cast("int").alias("shard"),
         F.floor(F.col("place") / shards).cast("long").alias("slot"),
         F.lit(None).cast("int").alias("grown_shard"),
+        *keep,
     )

@@ -1,18 +1,5 @@
 """Intermediate tables written to the cluster's shared folder."""
 
-from __future__ import annotations
+from salesvec.session import staged
 
-from pyspark.sql import DataFrame
-
-from salesvec.session import run_dir
-
-
-def staged(df: DataFrame, job: str) -> DataFrame:
-    """``df`` written as Parquet to a new shared folder and read back.
-
-    The written table cuts the lineage: a lost executor costs a re-read, not
-    a recomputation, and every later reader sees the same rows.
-    """
-    path = run_dir(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["staged"]

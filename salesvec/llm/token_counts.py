@@ -6,6 +6,7 @@ import hashlib
 import itertools
 import re
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -32,16 +33,29 @@ def _words_stand_alone(model) -> bool:
     )
 
 
-def _parts(text: str) -> list[str]:
-    """``text`` cut at single spaces into parts of about ``CUT_CHARS`` characters."""
-    parts, start = [], 0
-    while len(text) - start > CUT_CHARS:
-        space = re.compile(r"(?<=\S) (?=\S)").search(text, start + CUT_CHARS)
-        if not space:
-            break
-        parts.append(text[start : space.start()])
-        start = space.end()
-    return [*parts, text[start:]]
+def _cutter(model) -> Callable[[str], list[str]]:
+    """Cuts texts at single spaces into parts of about ``CUT_CHARS`` characters.
+
+    Both neighbours of such a space are letters or digits that the model leaves
+    as they are, so none of them vanishes or turns into another space.
+    """
+
+    @lru_cache(maxsize=4096)
+    def plain(character: str) -> bool:
+        return character.isalnum() and model.normalize(character) == WORD_START + character
+
+    def parts(text: str) -> list[str]:
+        found, start = [], 0
+        while len(text) - start > CUT_CHARS:
+            spaces = re.compile(r"(?<=\w) (?=\w)").finditer(text, start + CUT_CHARS)
+            space = next((s.start() for s in spaces if plain(text[s.start() - 1]) and plain(text[s.end()])), None)
+            if space is None:
+                break
+            found.append(text[start:space])
+            start = space + 1
+        return [*found, text[start:]]
+
+    return parts
 
 
 def token_counter(name: str, content: bytes) -> Callable[[list[str]], list[int]]:
@@ -54,7 +68,7 @@ def token_counter(name: str, content: bytes) -> Callable[[list[str]], list[int]]
         import sentencepiece
 
         model = sentencepiece.SentencePieceProcessor(model_proto=content)
-        cut = _parts if _words_stand_alone(model) else lambda text: [text]
+        cut = _cutter(model) if _words_stand_alone(model) else lambda text: [text]
 
         def count(texts: list[str]) -> list[int]:
             parts = [cut(text) for text in texts]

@@ -55,3 +55,17 @@ def test_stages_judge_rows_without_ids_and_keep_all_columns(spark, folders):
 def test_whole_pipeline_on_few_and_on_no_documents(spark, folders):
     assert corpus_pipeline.run(spark, folders["some"]).count() > 0
     assert corpus_pipeline.run(spark, folders["none"]).count() == 0
+
+
+def test_different_texts_with_one_id_all_stay(spark, folders):
+    copy, others = words(40), [words(40) for _ in range(4)]
+    docs = [(1, copy, "a", "s", 1, 1), (2, copy, "a", "s", 1, 1), (2, others[0], "a", "s", 1, 1), (2, others[1], "a", "s", 1, 1)]
+    docs += [(2, others[1], "a", "s", 1, 1), (None, others[2], "a", "s", 1, 1), (None, others[2], "b", "s", 1, 1), (3, others[3], "a", "s", 1, 1)]
+    kept = corpus_pipeline.keep_one_of_each_group(spark, spark.createDataFrame(docs, SCHEMA), folders["some"])
+    assert sorted(r["text"] for r in kept.collect()) == sorted([copy, *others])
+
+
+def test_the_last_stage_returns_whole_rows(spark, folders):
+    out = corpus_pipeline.shard(spark, spark.createDataFrame(DOCS, SCHEMA), folders["some"])
+    assert {"text", "source", "score", "row", "n_hit", "shard", "slot"} <= set(out.columns)
+    assert sorted(map(str, (r["text"] for r in out.collect()))) == sorted(str(d[1]) for d in DOCS)
