@@ -29,17 +29,36 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return with_quality_score(rows, model).where(F.col("score") >= GOOD_FROM).select("row.*")
 
 
+def with_own_ids(docs: DataFrame) -> DataFrame:
+    """``row, text, doc_id`` with one id for each different document.
+
+    Documents that share an id but not the text, or have none, get new ids
+    below all others.  So they are judged by their own texts.
+    """
+    digest = F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256))
+    name = F.struct("doc_id", digest.alias("digest")).alias("name")
+    names = docs.select(name).distinct()
+    unclear = names.groupBy("name.doc_id").count().where("count > 1 or doc_id is null").select(F.struct("doc_id").alias("id"))
+    unclear = names.select("name", F.struct("name.doc_id").alias("id")).join(unclear, "id", "left_semi")
+    unclear = staged(unclear.select("name", F.monotonically_increasing_id().alias("number")), "document-names")
+    lowest = docs.agg(F.min("doc_id")).first()[0] or 0
+    own_id = F.coalesce(F.lit(lowest - 1) - F.col("number"), "doc_id")
+    return docs.select(F.struct("*").alias("row"), "text", "doc_id", name).join(unclear, "name", "left").select("row", "text", own_id.alias("doc_id"))
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates.
+    """Keep one document of each group of near duplicates, that with the smallest id.
 
-    Rows that repeat a ``doc_id`` are one document; those without stay.
+    Rows equal in id and text are one document.  Of documents that share an
+    id, or have none, each is judged by its own text.
     """
-    groups = near_duplicate_groups(docs)
+    rows = with_own_ids(docs)
+    groups = near_duplicate_groups(rows.select("doc_id", "text"))
     others = groups.where("component_id != doc_id").select("doc_id").distinct()
-    repeated = docs.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id")
-    kept = docs.join(others, "doc_id", "left_anti").select(docs.columns)
-    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
-    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).union(once)
+    repeated = rows.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    kept = rows.join(others, "doc_id", "left_anti")
+    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return kept.join(repeated, "doc_id", "left_anti").select("row.*").union(once.select("row.*"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -64,8 +83,15 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Where each row goes: its shard and its slot there."""
-    return shard_rows(docs, SHARDS)
+    """Each row with its shard and its slot there, and its size.
+
+    Of the documents' columns those named like a result are replaced.
+    """
+    # The whole row goes along as one column, so that its names meet no others.
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", "text")
+    placed = shard_rows(rows, SHARDS, keep=["row"])
+    made = [name for name in placed.columns if name != "row"]
+    return placed.select(*made, *[F.col("row")[name].alias(name) for name in docs.columns if name not in made])
 
 
 STAGES = [
