@@ -28,11 +28,12 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesvec import DIMENSION
+from salesvec.functions.vectors import vector_is_finite
 
 # Separator between tokens: anything that is not a Unicode letter or decimal digit.
 TOKEN_SEPARATOR = r"[^\p{L}\p{Nd}]+"
@@ -186,3 +187,30 @@ def embed_text(text: Column | str, embedder=None) -> Column:
                 yield _to_list_array(embedder(texts.to_pylist()), embedder.dimension)
 
     return _embed(col)
+
+
+class RecordedEmbeddings:
+    """Embeddings looked up among the recorded replies of a hosted service.
+
+    A text's embedding is that of its latest successful reply with a finite
+    vector of the right width.  Texts are found by the SHA-256 of their
+    unaltered UTF-8 bytes; one without such a reply has no embedding.
+    """
+
+    def __init__(self, responses: DataFrame, dimension: int = DIMENSION):
+        good = vector_is_finite(F.col("embedding")) & (F.size("embedding") == dimension)
+        usable = responses.where((F.col("status") == 200) & F.coalesce(good, F.lit(False)))
+        # Only ids are grouped; the vectors join their latest id.
+        latest = usable.groupBy("text_sha256").agg(F.max("response_id").alias("response_id"))
+        self.vectors = usable.join(latest, ["text_sha256", "response_id"]).select("text_sha256", "embedding")
+
+    def look_up(self, rows: DataFrame, text: Column, name: str) -> DataFrame:
+        found = self.vectors.select(F.col("text_sha256").alias("_digest"), F.col("embedding").alias(name))
+        return rows.withColumn("_digest", F.sha2(text, 256)).join(found, "_digest", "left").drop("_digest")
+
+
+def with_embedding(rows: DataFrame, text: Column, embedder=None, name: str = "_embedding") -> DataFrame:
+    """``rows`` with the embedding of ``text``, computed by ``embedder`` or looked up in ``RecordedEmbeddings``."""
+    if isinstance(embedder, RecordedEmbeddings):
+        return embedder.look_up(rows, text, name)
+    return rows.select("*", embed_text(text, embedder).alias(name))

@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 
 from salesvec import DIMENSION
 from salesvec.functions import vectors as V
-from salesvec.functions.embedding import embed_text
+from salesvec.functions.embedding import with_embedding
 from salesvec.operators import profiles
 from salesvec.operators.records import candidates, spread_before_widening
 from salesvec.sources import schemas
 from salesvec.sources.tables import SalesTables
 
+# About 250 MB of vectors.
+ROWS_PER_LABEL_COPY = 20_000
 STORE_SEGMENTATION = "store-segmentation"
 SEGMENT_CRITERIA = "segmentcriteria"
 LOGISTICS = "logistics"
@@ -106,8 +108,7 @@ def products(t: SalesTables, dimension: int = DIMENSION, namespace: str = PRODUC
     """
     src = spread_before_widening(t.products)
     eligible = F.col("description").isNotNull() & F.col("price").isNotNull()
-    emb = embed_text(F.when(eligible, F.col("description")), embedder)
-    with_emb = src.select("*", emb.alias("_embedding"))
+    with_emb = with_embedding(src, F.when(eligible, F.col("description")), embedder)
     metadata = F.struct(
         "product_name",
         V.to_double("price").alias("price"),
@@ -142,19 +143,20 @@ def segment_criteria(t: SalesTables, dimension: int = DIMENSION, namespace: str
     """Criteria thresholds plus the embedded segment label as hybrid vectors.
 
     Many criteria share a label, so each distinct label is embedded once and
-    joined back.  Rows of a childless segment or subsegment have no criteria
+    joined back, with a copy for each ``ROWS_PER_LABEL_COPY`` of its criteria:
+    even one label's rows, wide after the join, spread over tasks.  Rows of a childless segment or subsegment have no criteria
     id and are rejected as ``null_id``.
     """
     flat = profiles.segment_hierarchy_unordered(t.segments, t.subsegments, t.segment_criteria).withColumn(
         "label", V.segment_label("segment_name", "subsegment_name")
     )
-    labels = (
-        flat.where(F.col("criteria_id").isNotNull())
-        .select("label")
-        .distinct()
-        .select("label", embed_text("label", embedder).alias("_embedding"))
-    )
-    joined = flat.join(labels, "label", "left")
+    counts = flat.where(F.col("criteria_id").isNotNull()).groupBy("label").count()
+    copies = counts.select("label", F.ceil(F.col("count") / ROWS_PER_LABEL_COPY).cast("int").alias("copies"))
+    labels = with_embedding(copies, F.col("label"), embedder)
+    labels = labels.select("label", "_embedding", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy"))
+    # The copies' number is narrow, so the hot label's rows may meet it in one place.
+    placed = flat.join(copies, "label", "left").withColumn("copy", F.pmod(F.xxhash64("criteria_id"), F.col("copies")).cast("int"))
+    joined = placed.join(labels, ["label", "copy"], "left")
     numbers = [V.safe_numeric(c) for c in schemas.THRESHOLDS]
     metadata = F.struct(
         "segment_name",

@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesvec.functions import vectors as V
-from salesvec.functions.embedding import embed_text
-from salesvec.operators import clusters, neighbours, profiles, reports, search, vector_health
+from salesvec.functions.embedding import RecordedEmbeddings, embed_text
+from salesvec.operators import assignment, clusters, neighbours, profiles, reports, search, vector_health
 from salesvec.operators.records import records_of
 from salesvec.plans import cleanup, incremental, jobs, refresh
 from salesvec.plans.runner import run_job
-from salesvec.session import run_dir
+from salesvec.session import run_dir, staged
 from salesvec.sources import export, schemas
 from salesvec.sources.tables import SalesTables
 from salesvec.sources.vector_table import VectorTable
@@ -141,6 +141,16 @@ def refresh_all_namespaces(spark: SparkSession, sf_dir: str) -> DataFrame:
     return table.read()
 
 
+def refresh_with_hosted_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A full refresh with a hosted model's recorded embeddings; products go to ``default_namespace``."""
+    t = _tables(spark, sf_dir)
+    work = run_dir(spark, "refresh_with_hosted_embeddings")
+    table = _seeded_table(spark, t, work)
+    hosted = RecordedEmbeddings(t.embedding_responses)
+    refresh.refresh_all(spark, t, table, work, embedder=hosted, namespaces={jobs.PRODUCTS: cleanup.OTHER_PRODUCTS})
+    return table.read()
+
+
 def refresh_resume_after_stop(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A refresh stopped inside its third namespace, then restarted with the same run id.
 
@@ -370,16 +380,16 @@ def batched_export(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def export_failure_policy(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The stored vector rows sent to a sink that refuses malformed vectors, skipping failed batches.
+    """The logistics records sent to a sink that refuses long metadata, skipping failed batches.
 
-    A batch holding a vector of the wrong length or with a NaN fails as a
-    whole, as an index would refuse it; with the skip policy its receipt
-    says ``failed`` and the export goes on.
+    Some addresses hold whole delivery notes.  A batch with such a record
+    fails as a whole, as an index with a limit on metadata would refuse it;
+    with the skip policy its receipt says ``failed`` and the export goes on.
     """
     work = run_dir(spark, "export_failure_policy")
-    sink = export.JsonLinesSink(f"{work}/sink")
-    stored = _tables(spark, sf_dir).vector_records
-    return export.export_batches(stored, sink, f"{work}/receipts", on_error="skip")
+    records = _staged_records(spark, sf_dir, jobs.LOGISTICS, "export_failure_policy")
+    sink = export.JsonLinesSink(f"{work}/sink", metadata_bytes=1024)
+    return export.export_batches(records, sink, f"{work}/receipts", namespace=jobs.LOGISTICS, on_error="skip")
 
 
 def approx_similar_products(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -389,6 +399,17 @@ def approx_similar_products(spark: SparkSession, sf_dir: str) -> DataFrame:
     return found.select(F.col("qid").alias("product_id"), F.col("cid").alias("neighbor_id"), "score", "rank")
 
 
+def store_segment_assignment(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The criteria rows, with their segments, whose threshold ranges contain each store's sales features."""
+    t = _tables(spark, sf_dir)
+    features = staged(assignment.store_features(t.transactions, t.stores, t.region_density), "store_features")
+    ranges = assignment.criteria_ranges(t.segment_criteria, t.criteria_features)
+    segments = t.subsegments.select("subsegment_id", "segment_id")
+    return assignment.assign_segments(features, ranges).join(segments, "subsegment_id", "left").select(
+        "store_id", "criteria_id", "subsegment_id", "segment_id"
+    )
+
+
 def store_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stores grouped by k-means over their log-scaled, standardised segmentation features."""
     t = _tables(spark, sf_dir)

@@ -111,12 +111,14 @@ class JsonLinesSink:
     ``root`` is a full URI or a path that all executors share.
 
     With ``dimension`` set it refuses, like a vector index, a batch holding a
-    vector of another length or with a non-finite element.
+    vector of another length or with a non-finite element; with
+    ``metadata_bytes``, one holding longer metadata.
     """
 
-    def __init__(self, root: str, dimension: int | None = DIMENSION):
+    def __init__(self, root: str, dimension: int | None = DIMENSION, metadata_bytes: int | None = None):
         self.root = re.sub("^file:/(?!/)", "file:///", root.rstrip("/"))
         self.dimension = dimension
+        self.metadata_bytes = metadata_bytes
 
     def __call__(self, namespace: str, batch_id: str, batch: pd.DataFrame) -> None:
         lines = []
@@ -125,6 +127,8 @@ class JsonLinesSink:
             if self.dimension is not None:
                 if values is None or values.shape != (self.dimension,) or not np.isfinite(values).all():
                     raise ValueError(f"record {rec.id!r} is not a finite {self.dimension}-wide vector")
+            if self.metadata_bytes is not None and len((rec.metadata or "").encode()) > self.metadata_bytes:
+                raise ValueError(f"record {rec.id!r} has more than {self.metadata_bytes} bytes of metadata")
             lines.append(json.dumps({"id": rec.id, "values": None if values is None else values.tolist(), "metadata": rec.metadata}))
         fs, base = pafs.FileSystem.from_uri(self.root) if "://" in self.root else (pafs.LocalFileSystem(), self.root)
         fs.create_dir(base, recursive=True)

@@ -122,6 +122,26 @@ VECTOR_QUERIES = T.StructType(
     ]
 )
 
+# What each threshold of the segment criteria bounds, and in which unit.
+CRITERIA_FEATURES = T.StructType(
+    [
+        T.StructField("threshold", T.StringType()),
+        T.StructField("feature", T.StringType()),
+        T.StructField("bound", T.StringType()),
+        T.StructField("unit", T.LongType()),
+    ]
+)
+
+# Replies of a hosted embedding service, by digest of the text sent.
+EMBEDDING_RESPONSES = T.StructType(
+    [
+        T.StructField("response_id", T.LongType()),
+        T.StructField("text_sha256", T.StringType()),
+        T.StructField("status", T.IntegerType()),
+        T.StructField("embedding", T.ArrayType(T.DoubleType())),
+    ]
+)
+
 TABLES = {
     "transactions": TRANSACTIONS,
     "stores": STORES,
@@ -134,4 +154,6 @@ TABLES = {
     "segment_criteria": SEGMENT_CRITERIA,
     "vector_records": VECTOR_RECORDS,
     "vector_queries": VECTOR_QUERIES,
+    "criteria_features": CRITERIA_FEATURES,
+    "embedding_responses": EMBEDDING_RESPONSES,
 }

@@ -73,6 +73,14 @@ class SalesTables:
     def vector_queries(self) -> DataFrame:
         return self.table("vector_queries")
 
+    @cached_property
+    def criteria_features(self) -> DataFrame:
+        return self.table("criteria_features")
+
+    @cached_property
+    def embedding_responses(self) -> DataFrame:
+        return self.table("embedding_responses")
+
 
 class FrameTables(SalesTables):
     """Tables given directly as DataFrames, for callers that build their own inputs."""

@@ -2,10 +2,10 @@
 
 Only rows recorded before midnight UTC at the start of purchase_date plus
 the lateness are counted.  That is a rule of each row alone, so the result
-does not depend on the order in which rows arrive, and no watermark is needed
-that could drop an on-time row behind a later day.  Each micro-batch adds its
-sums per store and day to a table of deltas; Spark keeps no state between
-batches besides the source's position.
+does not depend on the order in which rows arrive.  Spark keeps the running
+sums in its checkpointed state, without a watermark, which could drop an
+on-time row that arrives behind a later day.  Each micro-batch merges the days
+it changed into a keyed table.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from salesvec.operators.reports import on_time
-from salesvec.sources.delta_table import SummedTable
+from salesvec.sources.keyed_table import KeyedTable
 
 DAILY_SCHEMA = T.StructType(
     [
@@ -28,16 +28,17 @@ DAILY_SCHEMA = T.StructType(
 )
 
 
-def daily_table(spark: SparkSession, root: str) -> SummedTable:
-    return SummedTable(spark, root, DAILY_SCHEMA, ["store_id", "purchase_date"])
+def daily_table(spark: SparkSession, root: str) -> KeyedTable:
+    return KeyedTable(spark, root, DAILY_SCHEMA, ["store_id", "purchase_date"])
 
 
 def start(
-    transactions: DataFrame, daily: SummedTable, checkpoint: str, lateness_days: int = 3, available_now: bool = True
+    transactions: DataFrame, daily: KeyedTable, checkpoint: str, lateness_days: int = 3, available_now: bool = True
 ) -> StreamingQuery:
-    rows = transactions.where(
-        F.col("store_id").isNotNull() & F.col("purchase_date").isNotNull() & on_time(lateness_days)
-    ).select("store_id", "purchase_date", F.col("total_value").alias("total_sales"), F.lit(1).cast("long").alias("transactions"))
-    writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(daily.add)
+    rows = transactions.where(F.col("store_id").isNotNull() & F.col("purchase_date").isNotNull() & on_time(lateness_days))
+    sums = rows.groupBy("store_id", "purchase_date").agg(
+        F.sum("total_value").cast("decimal(28,2)").alias("total_sales"), F.count(F.lit(1)).alias("transactions")
+    )
+    writer = sums.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(daily.merge)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

@@ -23,8 +23,8 @@ def test_on_time_rows_count_in_any_order_and_replays_change_nothing(spark, tmp_p
         daily_sales.start(stream, daily, str(tmp_path / "checkpoint")).awaitTermination()
     want = {(dt.date(2024, 3, 1), 9, 2), (dt.date(2024, 3, 10), 5, 1)}
     assert {(r["purchase_date"], int(r["total_sales"]), r["transactions"]) for r in daily.read().collect()} == want
-    daily.add(spark.createDataFrame([(1, dt.date(2024, 3, 1), None, 9)], daily_sales.DAILY_SCHEMA), 0)
-    assert {r["transactions"] for r in daily.read().collect()} == {1, 2}
+    daily.merge(daily.read().where("transactions = 2"), 2)
+    assert {(r["purchase_date"], int(r["total_sales"]), r["transactions"]) for r in daily.read().collect()} == want
 
 
 TOTAL = schemas.TRANSACTIONS.names.index("total_value")
