@@ -41,6 +41,8 @@ def with_own_ids(docs: DataFrame) -> DataFrame:
     unclear = names.groupBy("name.doc_id").count().where("count > 1 or doc_id is null").select(F.struct("doc_id").alias("id"))
     unclear = names.select("name", F.struct("name.doc_id").alias("id")).join(unclear, "id", "left_semi")
     unclear = staged(unclear.select("name", F.monotonically_increasing_id().alias("number")), "document-names")
+    if unclear.isEmpty():
+        return docs.select(F.struct("*").alias("row"), "text", "doc_id")
     lowest = docs.agg(F.min("doc_id")).first()[0] or 0
     own_id = F.coalesce(F.lit(lowest - 1) - F.col("number"), "doc_id")
     return docs.select(F.struct("*").alias("row"), "text", "doc_id", name).join(unclear, "name", "left").select("row", "text", own_id.alias("doc_id"))
