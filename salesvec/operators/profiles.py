@@ -24,8 +24,8 @@ def _mean(total: str, n: str) -> F.Column:
     return F.try_divide(F.col(total).cast("double"), F.col(n).cast("double"))
 
 
-def store_transaction_totals(transactions: DataFrame, distinct_days: bool = False) -> DataFrame:
-    """Per store_id: rows, exact sum and count of non-NULL values, quantity, optionally distinct days."""
+def store_transaction_totals(transactions: DataFrame, distinct_days: bool = False, by: tuple[str, ...] = ()) -> DataFrame:
+    """Per store_id (and ``by``): rows, exact sum and count of non-NULL values, quantity, optionally distinct days."""
     aggs = [
         F.count("transaction_id").alias("total_transactions"),
         F.sum("total_value").alias("total_sales"),
@@ -34,7 +34,14 @@ def store_transaction_totals(transactions: DataFrame, distinct_days: bool = Fals
     ]
     if distinct_days:
         aggs.append(F.count_distinct("purchase_date").alias("purchase_frequency"))
-    return transactions.where(F.col("store_id").isNotNull()).groupBy("store_id").agg(*aggs)
+    return transactions.where(F.col("store_id").isNotNull()).groupBy("store_id", *by).agg(*aggs)
+
+
+def added_totals(totals: DataFrame, more: DataFrame) -> DataFrame:
+    """The per-store totals of two disjoint sets of transactions, added up (without distinct days)."""
+    names = ["total_transactions", "total_sales", "value_rows", "total_quantity"]
+    both = totals.select("store_id", *names).unionByName(more.select("store_id", *names))
+    return both.groupBy("store_id").agg(*[F.sum(c).cast(totals.schema[c].dataType).alias(c) for c in names])
 
 
 def store_logistics_profile(transactions: DataFrame, stores: DataFrame) -> DataFrame:

@@ -56,11 +56,19 @@ def store_segmentation(t: SalesTables, dimension: int = DIMENSION, namespace: st
 
 
 def store_logistics(
-    t: SalesTables, dimension: int = DIMENSION, namespace: str = LOGISTICS, transactions: DataFrame | None = None
+    t: SalesTables,
+    dimension: int = DIMENSION,
+    namespace: str = LOGISTICS,
+    transactions: DataFrame | None = None,
+    totals: DataFrame | None = None,
 ) -> DataFrame:
-    """Store throughput: transaction count, mean value, quantity and region per store with sales."""
-    tx = t.transactions if transactions is None else transactions
-    return logistics_candidates(profiles.store_logistics_profile(tx, t.stores), dimension, namespace)
+    """Store throughput: transaction count, mean value, quantity and region per store with sales.
+
+    ``totals`` (``profiles.store_transaction_totals``), if given, are used instead of the transactions.
+    """
+    if totals is None:
+        totals = profiles.store_transaction_totals(t.transactions if transactions is None else transactions)
+    return logistics_candidates(profiles.logistics_profile_from_totals(totals, t.stores), dimension, namespace)
 
 
 def logistics_candidates(p: DataFrame, dimension: int = DIMENSION, namespace: str = LOGISTICS) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from salesvec.functions import vectors as V
 from salesvec.functions.embedding import RecordedEmbeddings, embed_text
-from salesvec.operators import assignment, clusters, neighbours, profiles, reports, search, vector_health
+from salesvec.operators import assignment, clusters, history, neighbours, product_mix, profiles, recommendations, reports, search, vector_health
 from salesvec.operators.records import records_of
 from salesvec.plans import cleanup, incremental, jobs, refresh
 from salesvec.plans.runner import run_job
@@ -399,17 +399,55 @@ def approx_similar_products(spark: SparkSession, sf_dir: str) -> DataFrame:
     return found.select(F.col("qid").alias("product_id"), F.col("cid").alias("neighbor_id"), "score", "rank")
 
 
+def _assigned_stores(t: SalesTables) -> DataFrame:
+    """``store_id, criteria_id, subsegment_id`` of each store and each criteria row it meets."""
+    features = staged(assignment.store_features(t.transactions, t.stores, t.region_density), "store_features")
+    return assignment.assign_segments(features, assignment.criteria_ranges(t.segment_criteria, t.criteria_features))
+
+
 def store_segment_assignment(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The criteria rows, with their segments, whose threshold ranges contain each store's sales features."""
     t = _tables(spark, sf_dir)
-    features = staged(assignment.store_features(t.transactions, t.stores, t.region_density), "store_features")
-    ranges = assignment.criteria_ranges(t.segment_criteria, t.criteria_features)
     segments = t.subsegments.select("subsegment_id", "segment_id")
-    return assignment.assign_segments(features, ranges).join(segments, "subsegment_id", "left").select(
+    return _assigned_stores(t).join(segments, "subsegment_id", "left").select(
         "store_id", "criteria_id", "subsegment_id", "segment_id"
     )
 
 
+def subsegment_product_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What the stores of each subsegment buy, by product category, next to all stores."""
+    t = _tables(spark, sf_dir)
+    members = _assigned_stores(t).join(t.subsegments.select("subsegment_id"), "subsegment_id", "left_semi")
+    sales = product_mix.store_category_sales(t.transactions, t.stores, t.sale_products, t.products)
+    return product_mix.subsegment_mix(staged(sales, "store_category_sales"), members)
+
+
+def store_feature_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each store's sales features as known at the start of every month."""
+    t = _tables(spark, sf_dir)
+    return history.store_feature_history(t.transactions, t.stores)
+
+
+def _similar_products(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
+    """``product_id, other_id, score``: the products most similar to each by description."""
+    found = neighbours.neighbours(_staged_records(spark, sf_dir, jobs.PRODUCTS, name), recommendations.SIMILAR)
+    return found.select(F.col("qid").cast("long").alias("product_id"), F.col("cid").cast("long").alias("other_id"), "score")
+
+
+def product_recommendations_for_stores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Ten products for each store that it has not bought yet, similar to those it buys."""
+    t = _tables(spark, sf_dir)
+    bought = staged(recommendations.bought_products(t.transactions, t.stores, t.sale_products, t.products), "bought")
+    return recommendations.recommend(bought, _similar_products(spark, sf_dir, "product_recommendations"))
+
+
+def product_recommendation_backtest(spark: SparkSession, sf_dir: str, cutoff: str = "2024-10-01") -> DataFrame:
+    """How many products recommended from sales before ``cutoff`` each store bought from then on."""
+    t = _tables(spark, sf_dir)
+    similar = _similar_products(spark, sf_dir, "recommendation_backtest")
+    return recommendations.backtest(t.transactions, t.stores, t.sale_products, t.products, similar, cutoff)
+
+
 def store_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stores grouped by k-means over their log-scaled, standardised segmentation features."""
     t = _tables(spark, sf_dir)

@@ -43,14 +43,18 @@ class KeyedTable:
         return self.spark.read.schema(self.schema).parquet(f"{self.root}/{path}")
 
     def merge(self, incoming: DataFrame, batch_id: int | None = None) -> None:
-        current = self.state()
+        """Add ``incoming``; its rows replace stored ones with the same key."""
         rows = incoming.select(*[f.name for f in self.schema.fields])
         old = self.read()
         new_keys = rows.select(*[rows[k].alias(f"_k_{k}") for k in self.keys])
         cond = [old[k].eqNullSafe(new_keys[f"_k_{k}"]) for k in self.keys]
-        merged = old.join(new_keys, cond, "left_anti").unionByName(rows)
+        self.replace(old.join(new_keys, cond, "left_anti").unionByName(rows), batch_id)
+
+    def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Store ``rows`` in place of the whole content."""
+        current = self.state()
         snap = f"data/{uuid.uuid4().hex}"
-        merged.write.parquet(f"{self.root}/{snap}")
+        rows.write.parquet(f"{self.root}/{snap}")
         version = current["version"] + 1
         self.fs.mkdirs(f"{self.root}/_log")
         tmp = f"{self.root}/_log/.tmp-{uuid.uuid4().hex}"

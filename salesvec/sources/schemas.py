@@ -142,6 +142,9 @@ EMBEDDING_RESPONSES = T.StructType(
     ]
 )
 
+# The product of each sale.
+SALE_PRODUCTS = T.StructType([T.StructField("transaction_id", T.LongType()), T.StructField("product_id", T.LongType())])
+
 TABLES = {
     "transactions": TRANSACTIONS,
     "stores": STORES,
@@ -156,4 +159,5 @@ TABLES = {
     "vector_queries": VECTOR_QUERIES,
     "criteria_features": CRITERIA_FEATURES,
     "embedding_responses": EMBEDDING_RESPONSES,
+    "sale_products": SALE_PRODUCTS,
 }

@@ -81,6 +81,10 @@ class SalesTables:
     def embedding_responses(self) -> DataFrame:
         return self.table("embedding_responses")
 
+    @cached_property
+    def sale_products(self) -> DataFrame:
+        return self.table("sale_products")
+
 
 class FrameTables(SalesTables):
     """Tables given directly as DataFrames, for callers that build their own inputs."""
