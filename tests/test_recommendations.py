@@ -44,7 +44,7 @@ def sales(spark):
 
 @pytest.fixture(scope="module")
 def similar(spark):
-    rows = [(10, 30, 0.5), (10, 20, 0.9), (20, 30, 0.25), (20, 40, 0.25), (20, 50, 0.25), (30, 10, 0.5), (10, 50, 0.0)]
+    rows = [(10, 30, 0.5), (10, 20, 0.9), (20, 10, 0.2), (20, 30, 0.25), (20, 40, 0.25), (20, 50, 0.25), (30, 10, 0.5), (10, 50, 0.0)]
     return spark.createDataFrame(rows, "product_id long, other_id long, score double")
 
 
@@ -53,16 +53,25 @@ def test_similar_products_not_yet_bought_are_recommended(spark, sales, similar):
     bought = bought_products(early, *sales[1:])
     assert {tuple(r) for r in bought.collect()} == {(1, 10, 2), (1, 20, 1), (2, 20, 1)}
     got = {(r["store_id"], r["rank"]): (r["product_id"], r["score"]) for r in recommend(bought, similar, k=2).collect()}
-    one = 0.25 * math.log(2)
-    want = {(1, 1): (30, 0.5 * math.log(3) + one), (1, 2): (40, one), (2, 1): (30, one), (2, 2): (40, one)}
+    two, three = math.log(2), math.log(3)
+    # Product 10 is less like product 20 than the others are, but another store buys it.
+    want = {
+        (1, 1): (30, 1 + (0.5 * three + 0.25 * two) / (two + three)),
+        (1, 2): (40, 1 + 0.25 * two / (two + three)),
+        (2, 1): (10, 2 * 1.2),
+        (2, 2): (30, 1.25),
+    }
     assert {k: v[0] for k, v in got.items()} == {k: v[0] for k, v in want.items()}
     assert all(got[k][1] == pytest.approx(want[k][1], abs=1e-9) for k in want)
+    # What sells elsewhere is offered even if nothing is alike.
+    assert [tuple(r) for r in recommend(bought, similar.limit(0)).collect()] == [(2, 10, 2.0, 1)]
+    assert recommend(bought, similar.limit(0), bestsellers=1).count() == 0
 
 
 def test_backtest_counts_recommended_products_bought_later(spark, sales, similar):
     # Store 1 goes on to buy product 30, which is recommended, and product 20, which it knows.
     got = backtest(*sales, similar, "2024-03-01")
-    assert {tuple(r) for r in got.collect()} == {(1, 3, 1, 1), (2, 3, 0, 0)}
+    assert {tuple(r) for r in got.collect()} == {(1, 3, 1, 1), (2, 4, 0, 0)}
     twice = backtest(sales[0].union(sales[0]), *sales[1:], similar, "2024-03-01")
     assert sorted(twice.collect()) == sorted(got.collect())
     assert backtest(*sales, similar, "2020-01-01").count() == 0
