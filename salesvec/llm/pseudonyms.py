@@ -22,10 +22,16 @@ OTHERS = "|".join([EMAIL, IPV4, ISO_DATE, DAY_FIRST_DATE, PHONE])
 NUMBERS = rf"(?<![0-9A-Za-z])(?=[0-9](?:[ -]?[0-9]){{12}})[0-9]++(?![A-Za-z])(?:[ -](?!{OTHERS})[0-9]++(?![A-Za-z]))*+"
 PERSONAL = f"{OTHERS}|{NUMBERS}"
 
-# Most cards have 16 digits and start with 2 to 6, or 15 and start with 34 or 37.
-USUAL_CARD = r"^(?:[2-6][0-9]{15}|3[47][0-9]{13})$"
-# Cards of other lengths are told from lists of numbers by their groups of four digits or more.
-CARD_GROUPS = r"^[0-9]{4,}(?:[ -][0-9]{4,})*(?:[ -][0-9]+)?$"
+# Most cards have 16 digits and start with 2 to 6, or 15 and start with 34 or 37.  Issuers group them in one way each.
+USUAL_CARD = (
+    r"^(?:[2-6][0-9]{15}|3[47][0-9]{13}|[2-6][0-9]{3}(?:[ -][0-9]{4}){3}|3[47][0-9]{2}[ -][0-9]{6}[ -][0-9]{5})$"
+)
+# Cards of other lengths: undivided, or in the groups printed on them.
+OTHER_CARD = r"^(?:[0-9]+|3[0-9]{3}[ -][0-9]{6}[ -][0-9]{4}|[56][0-9]{3}(?:[ -][0-9]{4}){3}[ -][0-9]{1,3})$"
+# A place in a row of nine or more numbers of four digits, where at least four are left: a list, not two cards.
+IN_LIST = "|".join(
+    rf"(?<=(?<![0-9])(?:[0-9]{{4}}[ -]){{{before}}})[0-9]{{4}}(?:[ -][0-9]{{4}}){{{8 - before}}}(?![0-9])" for before in range(6)
+)
 
 # Country codes have one, two or three digits; none starts another.
 COUNTRY = r"^(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})"
@@ -114,13 +120,14 @@ def _cards(key: str, numbers: Column) -> Column:
     """``numbers`` with the cards among them replaced.
 
     A card is one or more whole numbers in a row, 13 to 19 digits that pass
-    the Luhn check.  Where several overlap, those of the usual lengths go
-    first, then the longest.
+    the Luhn check, grouped as its issuer does unless it stands alone.  Where
+    several overlap, those of the usual lengths go first, then the longest.
+    Long lists of four-digit numbers hold none.
     """
 
     def changed(text: Column, is_card: Callable[[Column], Column], keep: Callable[[Column], Column]) -> Column:
         rows = [
-            F.regexp_extract_all(text, F.lit(rf"(?<![0-9])(?=([0-9](?:[ -]?[0-9]){{{size - 1}}})(?![0-9]))"), F.lit(1))
+            F.regexp_extract_all(text, F.lit(rf"(?<![0-9])(?!{IN_LIST})(?=([0-9](?:[ -]?[0-9]){{{size - 1}}})(?![0-9]))"), F.lit(1))
             for size in range(19, 12, -1)
         ]
         cards = F.filter(F.concat(*rows), lambda c: is_card(c) & (_luhn_sum(_digits(c), 1) % 10 == 0))
@@ -131,9 +138,9 @@ def _cards(key: str, numbers: Column) -> Column:
         return F.transform(F.array(cards), replace)[0]
 
     def unusual(text: Column) -> Column:
-        return changed(text, lambda c: c.rlike(CARD_GROUPS) | (c == numbers), lambda rest: rest)
+        return changed(text, lambda c: c.rlike(OTHER_CARD) | (c == numbers), lambda rest: rest)
 
-    return changed(numbers, lambda c: _digits(c).rlike(USUAL_CARD), unusual)
+    return changed(numbers, lambda c: c.rlike(USUAL_CARD), unusual)
 
 
 def _phone(key: str, value: Column) -> Column:
@@ -191,8 +198,9 @@ def pseudonymised(docs: DataFrame, key: str) -> DataFrame:
     Without the key the values can't be had back.
 
     Everything else in the text stays as it is, as do all other columns; a
-    null text stays null.  In lists of numbers, though, some neighbours pass
-    the Luhn check by chance and are replaced like cards.
+    null text stays null.  Four to eight four-digit numbers in a row may pass
+    for a card by chance; longer rows are lists and stay, even if cards
+    divided by single blanks make them up.
     """
     text = F.col("text")
     changed = replaced(text, PERSONAL, lambda value: pseudonym(key, value))
