@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from salesvec.functions import vectors as V
 from salesvec.functions.embedding import RecordedEmbeddings, embed_text
-from salesvec.operators import assignment, clusters, history, neighbours, product_mix, profiles, recommendations, reports, search, vector_health
+from salesvec.operators import assignment, catalogue, clusters, history, neighbours, product_mix, profiles, recommendations, reports, search, vector_health
 from salesvec.operators.records import records_of
 from salesvec.plans import cleanup, incremental, jobs, refresh
 from salesvec.plans.runner import run_job
@@ -448,6 +448,16 @@ def product_recommendation_backtest(spark: SparkSession, sf_dir: str, cutoff: st
     return recommendations.backtest(t.transactions, t.stores, t.sale_products, t.products, similar, cutoff)
 
 
+def merged_catalogue_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Sales of the catalogue with nearly identical descriptions merged; the run folder keeps what was merged into what."""
+    t = _tables(spark, sf_dir)
+    work = run_dir(spark, "merged_catalogue_sales")
+    records = _staged_records(spark, sf_dir, jobs.PRODUCTS, "merged_catalogue_sales")
+    catalogue.merged_products(t.products, records).write.parquet(f"{work}/merged_products")
+    merged = spark.read.parquet(f"{work}/merged_products")
+    return catalogue.merged_sales(merged, t.sale_products, t.transactions)
+
+
 def store_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stores grouped by k-means over their log-scaled, standardised segmentation features."""
     t = _tables(spark, sf_dir)
