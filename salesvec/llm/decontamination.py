@@ -149,6 +149,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         held = windows.where(F.pmod(F.xxhash64("window"), F.lit(passes)) == number).collect()
         index = _pass_index(found, [(tuple(bytes(r["window"]).split()), r["items"]) for r in held])
         found = found.withColumn("found", _searched(index)("text", "hits", "items")).select("doc_id", "text", "found.*")
+        if number < passes - 1:
+            # Written, so that tasks of the next pass don't hold this one's windows, too.
+            found = staged(found, "benchmark-passes")
     n_hit = F.aggregate("hits", F.lit(0).cast("long"), lambda total, h: total + h["end"] - h["start"])
     return found.select("doc_id", "n_words", n_hit.alias("n_hit"), "items")
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -11,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from salesvec.llm.components import connected_components
 from salesvec.llm.staging import staged
+from salesvec.operators.components import connected_components
 
 NGRAM = 5
 # The n-gram order is cut into this many ranges, whose overlaps are counted one by one.
@@ -174,6 +175,26 @@ def _may_link(a: str, b: str, percent: int) -> Column:
     return (100 + percent) * left >= percent * (F.col(f"{a}.n") + F.col(f"{b}.n"))
 
 
+def _pairs_across(holders: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``x, y`` of an n-gram's holders in different components that can link, at least one outside ``main``.
+
+    If this n-gram is the first that two linked sets share, it comes early in
+    at least one of them: two late ones have too little left to share.  Their
+    sizes are close, too.  So late holders never meet each other, as pages
+    would that have most of a template in common, and neither do sets of
+    different size.
+    """
+    early = (100 + percent) * F.col("place") <= (100 - percent) * F.col("n")
+    # Linked sets are in the same band of sizes or in neighbouring ones.
+    band = F.floor(F.log("n") / math.log(101 / percent))
+    held = holders.withColumns({"early": early, "band": band})
+    both, one = F.array(F.lit(True), F.lit(False)), F.array(F.lit(True))
+    asking = held.where("component != main").withColumn("early", F.explode(F.when(F.col("early"), both).otherwise(one)))
+    asking = asking.withColumn("band", F.explode(F.sequence(F.col("band") - 1, F.col("band") + 1)))
+    pairs = asking.alias("x").join(held.alias("y"), ["gram", "early", "band"])
+    return pairs.where("x.component != y.component").where(_may_link("x", "y", percent))
+
+
 def _close_pairs(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """The ``pairs`` of sets whose bitmaps leave room for a link, with the ids of their documents."""
 
@@ -247,7 +268,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     share one of their rarest n-grams: first all with the one that has it
     foremost, which joins most groups; then, where the holders of an n-gram are
     still in several components, those outside the foremost one's component
-    with all others.
+    with all others that can link by size and by place of the n-gram.
 
     A null text, or one without words, has no shingles and links with nothing.
     A null ``doc_id`` gives a null ``component_id`` and names no group; rows
@@ -287,9 +308,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
         F.min("component").alias("low"), F.max("component").alias("high"), F.min(F.struct("place", "set_id", "component")).alias("f")
     )
     divided = divided.where("low != high").select("gram", F.col("f.component").alias("main"))
-    open_rows = placed.join(divided, "gram")
-    rest = open_rows.where("component != main").alias("x").join(open_rows.alias("y"), "gram")
-    rest = rest.where("x.component != y.component").where(_may_link("x", "y", percent))
+    rest = _pairs_across(placed.join(divided, "gram"), percent)
     rest = staged(_ordered(rest).join(pairs, ["a", "b"], "left_anti"), "set-pairs")
     components = reached
     if not rest.isEmpty():
