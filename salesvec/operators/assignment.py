@@ -48,10 +48,12 @@ def assign_segments(features: DataFrame, ranges: DataFrame) -> DataFrame:
     An unknown feature is only within an open range.  Stores and criteria meet
     in a grid over the two features that tell them apart best, cut at the
     stores' own quantiles, so only pairs that agree in both are compared.
+    Both sides are shuffled by their place in the grid: a criteria row has a
+    copy in each place that it reaches, too many to be sent to every task.
     ``features`` and ``ranges`` are read twice, so pass staged tables.
     """
-    parts = [i / BINS for i in range(1, BINS)]
-    cuts = features.agg(*[F.percentile_approx(f, parts, 1000).alias(f) for f in FEATURES]).first()
+    shares = [i / BINS for i in range(1, BINS)]
+    cuts = features.agg(*[F.percentile_approx(f, shares, 1000).alias(f) for f in FEATURES]).first()
 
     def place(value: Column, feature: str) -> Column:
         edges = F.array(*map(F.lit, sorted(set(cuts[feature] or [])))).cast("array<double>")
@@ -68,9 +70,14 @@ def assign_segments(features: DataFrame, ranges: DataFrame) -> DataFrame:
     x, y = sorted(FEATURES, key=lambda f: (reach[f] or 0, f))[:2]
     at = lambda f: F.when(F.col(f).isNull(), -1).otherwise(place(F.col(f), f))
     stores = features.withColumns({"_x": at(x), "_y": at(y)})
-    cells = ranges.withColumn("_x", F.explode(places(x))).withColumn("_y", F.explode(places(y)))
+    limits = [f"{side}_{f}" for f in FEATURES for side in ("low", "high")]
+    cells = ranges.select("criteria_id", "subsegment_id", *limits, F.explode(places(x)).alias("_x"), places(y).alias("_ys"))
+    cells = cells.withColumn("_y", F.explode("_ys")).drop("_ys")
     within = F.lit(True)
     for f in FEATURES:
         for limit, holds in ((F.col(f"low_{f}"), F.col(f) >= F.col(f"low_{f}")), (F.col(f"high_{f}"), F.col(f) <= F.col(f"high_{f}"))):
             within = within & (limit.isNull() | F.coalesce(holds, F.lit(False)))
-    return stores.join(cells, ["_x", "_y"]).where(within).select("store_id", "criteria_id", "subsegment_id")
+    # A set number of partitions, as the few bytes of both sides say nothing about the many pairs they make.
+    parts = int(features.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    stores, cells = [side.repartition(parts, "_x", "_y") for side in (stores, cells)]
+    return stores.join(cells.hint("merge"), ["_x", "_y"]).where(within).select("store_id", "criteria_id", "subsegment_id")
