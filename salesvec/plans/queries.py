@@ -402,7 +402,8 @@ def approx_similar_products(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _assigned_stores(t: SalesTables) -> DataFrame:
     """``store_id, criteria_id, subsegment_id`` of each store and each criteria row it meets."""
     features = staged(assignment.store_features(t.transactions, t.stores, t.region_density), "store_features")
-    return assignment.assign_segments(features, assignment.criteria_ranges(t.segment_criteria, t.criteria_features))
+    ranges = staged(assignment.criteria_ranges(t.segment_criteria, t.criteria_features), "criteria_ranges")
+    return assignment.assign_segments(features, ranges)
 
 
 def store_segment_assignment(spark: SparkSession, sf_dir: str) -> DataFrame:
