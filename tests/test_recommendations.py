@@ -2,6 +2,8 @@
 
 import datetime as dt
 import math
+import random
+from collections import Counter
 from decimal import Decimal
 
 import pytest
@@ -90,3 +92,28 @@ def test_product_mix_of_subsegments(spark, sales):
         (6, 1, 1, Decimal(9), 1.0, 33 / 41),
     }
     assert subsegment_mix(by_store.limit(0), members).count() == 0
+
+
+def test_recommendations_are_the_best_of_all_candidates(spark):
+    # Popular and rare products, some stores that have nearly all of the popular ones.
+    rng = random.Random(3)
+    bought = {(s, p): rng.randint(1, 4) for s in range(30) for p in range(60) if rng.random() < min(1, (s + 5) / (2 * p + 9))}
+    similar = {(p, o): rng.random() for p in range(60) for o in rng.sample(range(80), 8) if p != o}
+    buyers = Counter(p for _, p in bought)
+    top = sorted(buyers, key=lambda p: (-buyers[p], p))[:12]
+    want = set()
+    for store in range(30):
+        had = {p: math.log1p(n) for (s, p), n in bought.items() if s == store}
+        votes = dict.fromkeys(top, 0.0)
+        for (p, o), score in similar.items():
+            if p in had:
+                votes[o] = votes.get(o, 0) + score * had[p]
+        scores = {o: (1 + v / sum(had.values())) * (1 + buyers[o]) for o, v in votes.items() if o not in had} if had else {}
+        want |= {(store, p, i + 1) for i, p in enumerate(sorted(scores, key=lambda p: (-round(scores[p], 7), p))[:4])}
+    got = recommend(
+        spark.createDataFrame([(*key, n) for key, n in bought.items()], "store_id long, product_id long, sales long"),
+        spark.createDataFrame([(*key, x) for key, x in similar.items()], "product_id long, other_id long, score double"),
+        k=4,
+        bestsellers=12,
+    )
+    assert {(r["store_id"], r["product_id"], r["rank"]) for r in got.collect()} == want
