@@ -38,6 +38,9 @@ from salesvec.functions.vectors import vector_is_finite
 # Separator between tokens: anything that is not a Unicode letter or decimal digit.
 TOKEN_SEPARATOR = r"[^\p{L}\p{Nd}]+"
 
+# About 6 MB of vectors.
+ROWS_AT_ONCE = 512
+
 VECTOR_TYPE = T.ArrayType(T.DoubleType())
 
 
@@ -171,15 +174,15 @@ def _matrix_to_list_array(matrix: np.ndarray, valid: np.ndarray) -> pa.Array:
 def embed_text(text: Column | str, embedder=None) -> Column:
     """Embed a string column; NULL where the embedder gives no vector.
 
-    Arrow batches go to the Python worker; keep them small for 1536-wide
-    output (``spark.sql.execution.arrow.maxRecordsPerBatch``).
+    A batch of texts may be long, and its vectors are far wider than the texts,
+    so they are made and returned ``ROWS_AT_ONCE`` at a time.
     """
     embedder = embedder or HashingEmbedder()
     col = F.col(text) if isinstance(text, str) else text
 
     @F.arrow_udf(VECTOR_TYPE)
     def _embed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
+        for texts in (batch.slice(start, ROWS_AT_ONCE) for batch in batches for start in range(0, len(batch), ROWS_AT_ONCE)):
             if isinstance(embedder, HashingEmbedder):
                 matrix, valid = embedder.embed_arrow(texts)
                 yield _matrix_to_list_array(matrix, valid)

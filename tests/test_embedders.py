@@ -1,8 +1,9 @@
 """The hosted-embedding client, driven by a stand-in transport instead of a network service."""
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from salesvec.functions.embedding import HttpEmbedder
+from salesvec.functions.embedding import HttpEmbedder, embed_text
 
 
 class StandInService:
@@ -34,3 +35,17 @@ def test_batched_requests_and_wrong_length_vectors():
     e = HttpEmbedder("https://embeddings.invalid/v1", "model-x", dimension=4, batch_size=10, post=service)
     assert e(["a", "b"]) == [None, None]
     assert len(service.requests) == 1
+
+
+class ShortListsOnly:
+    """Gives no vectors for a long list of texts."""
+
+    dimension = 2
+
+    def __call__(self, texts):
+        return [np.ones(2) if len(texts) <= 512 else None for _ in texts]
+
+
+def test_a_long_batch_is_embedded_in_parts(spark):
+    texts = spark.range(0, 3000, 1, 1).select(F.col("id").cast("string").alias("text"))
+    assert texts.select(embed_text("text", ShortListsOnly()).alias("v")).where("v is null").count() == 0
