@@ -203,13 +203,15 @@ class RecordedEmbeddings:
     def __init__(self, responses: DataFrame, dimension: int = DIMENSION):
         good = vector_is_finite(F.col("embedding")) & (F.size("embedding") == dimension)
         usable = responses.where((F.col("status") == 200) & F.coalesce(good, F.lit(False)))
-        # Only ids are grouped; the vectors join their latest id.
-        latest = usable.groupBy("text_sha256").agg(F.max("response_id").alias("response_id"))
-        self.vectors = usable.join(latest, ["text_sha256", "response_id"]).select("text_sha256", "embedding")
+        self.replies = usable.select("text_sha256", "response_id", "embedding")
+        self.latest = usable.groupBy("text_sha256").agg(F.max("response_id").alias("response_id"))
 
     def look_up(self, rows: DataFrame, text: Column, name: str) -> DataFrame:
-        found = self.vectors.select(F.col("text_sha256").alias("_digest"), F.col("embedding").alias(name))
-        return rows.withColumn("_digest", F.sha2(text, 256)).join(found, "_digest", "left").drop("_digest")
+        """``rows`` first find the id of their reply, so that the far wider vectors are shuffled only once."""
+        latest = self.latest.toDF("_digest", "_reply")
+        found = self.replies.toDF("_digest", "_reply", name)
+        with_id = rows.withColumn("_digest", F.sha2(text, 256)).join(latest, "_digest", "left")
+        return with_id.join(found, ["_digest", "_reply"], "left").drop("_digest", "_reply")
 
 
 def with_embedding(rows: DataFrame, text: Column, embedder=None, name: str = "_embedding") -> DataFrame:

@@ -1,6 +1,7 @@
 """Recorded embeddings and hot labels, on rows made up for the test."""
 
 import hashlib
+import re
 
 from pyspark.sql import functions as F
 
@@ -43,3 +44,17 @@ def test_a_hot_label_gets_copies_of_its_embedding(spark, monkeypatch):
     assert records.select("id").distinct().count() == 20
     # One embedding for each label, whichever copy a row met.
     assert sorted(r["count"] for r in records.groupBy("values").count().collect()) == [1, 19]
+
+
+def test_recorded_vectors_are_shuffled_once(spark, capsys):
+    responses = spark.createDataFrame([(1, "a", 200, [1.0, 0.0])], "response_id long, text_sha256 string, status int, embedding array<double>")
+    rows = spark.createDataFrame([("x",)], "text string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        RecordedEmbeddings(responses, 2).look_up(rows, F.col("text"), "found").explain("formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    moved = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    assert len(moved) > 2
+    assert sum("embedding#" in columns or "found#" in columns for columns in moved) == 1
