@@ -47,7 +47,7 @@ VECTOR_TYPE = T.ArrayType(T.DoubleType())
 class HashingEmbedder:
     """Signed feature hashing of lower-cased letter/digit tokens, unit length."""
 
-    def __init__(self, dimension: int = DIMENSION, cache_size: int = 1 << 20):
+    def __init__(self, dimension: int = DIMENSION, cache_size: int = 1 << 16):
         self.dimension = dimension
         self._cache: dict[str, tuple[int, float]] = {}
         self._cache_size = cache_size
