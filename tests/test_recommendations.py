@@ -117,3 +117,14 @@ def test_recommendations_are_the_best_of_all_candidates(spark):
         bestsellers=12,
     )
     assert {(r["store_id"], r["product_id"], r["rank"]) for r in got.collect()} == want
+
+
+def test_bestsellers_are_offered_to_stores_that_bought_none_of_them(spark):
+    # Products 1 to 6 sell equally well; store 9 only buys product 50, and store 1 has all but products 5 and 6.
+    rows = [(s, p, 1) for s in range(2, 5) for p in range(1, 7)] + [(1, p, 1) for p in range(1, 5)] + [(7, 5, 1), (7, 6, 1), (9, 50, 1)]
+    bought = spark.createDataFrame(rows, "store_id long, product_id long, sales long")
+    similar = spark.createDataFrame([(50, 6, 0.5), (50, 60, 0.9)], "product_id long, other_id long, score double")
+    got = {(r["store_id"], r["rank"]): (r["product_id"], r["score"]) for r in recommend(bought, similar, k=3, bestsellers=6).collect()}
+    # Product 6 comes first for store 9, as it is alike, though it is the last of the bestsellers.
+    assert {k: v for k, v in got.items() if k[0] == 9} == {(9, 1): (6, 7.5), (9, 2): (1, 5.0), (9, 3): (2, 5.0)}
+    assert [got.get((1, rank)) for rank in (1, 2, 3)] == [(5, 5.0), (6, 5.0), None]
